@@ -17,6 +17,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # JSON objects with a repeated key keep the last value, as JSON readers do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
