@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Every code point that str.split() treats as white space.
@@ -24,7 +25,7 @@ WHITESPACE_CLASS = (
 NOT_KEPT_CLASS = "[^\\p{L}\\p{N}_\\s.,\\-]"
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc(values: pd.Series) -> pd.Series:
     return values.map(
         lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v
