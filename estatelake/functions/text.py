@@ -33,8 +33,14 @@ def _nfc(values: pd.Series) -> pd.Series:
 
 
 def nfc(col: Column) -> Column:
-    """NFC form of a string; only rows holding combining marks pay for it."""
-    return F.when(col.rlike("[\\u0300-\\u036F]"), _nfc(col)).otherwise(col)
+    """NFC form of a string.
+
+    Only text holding a combining mark is sent to Python; every other row
+    crosses as a null, so the Arrow batches stay small and the result is
+    the column itself.
+    """
+    needs = col.rlike("[\\u0300-\\u036F]")
+    return F.coalesce(_nfc(F.when(needs, col)), col)
 
 
 def collapse_ws(col: Column) -> Column:

@@ -5,18 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side above this many rows is joined by shuffle instead.
-BROADCAST_MAX_ROWS = 200_000
+# A lookup side whose planned size is above this is joined by shuffle instead.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def planned_size(df: DataFrame) -> int | None:
+    """Upper bound of the side's size from the optimizer's statistics (no job runs)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def lookup_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Hint a broadcast when the side is proven small, else leave it to the planner.
 
     Meant for configuration and rule tables (portals, aliases, label
-    rules) whose size does not grow with the data; the count is checked
-    anyway so that a grown table falls back to a shuffled join.
+    rules) whose size does not grow with the data. The bound is the
+    optimizer's size estimate (file sizes for a scan, never shrunk by a
+    guess), so a grown table falls back to a shuffled join; AQE can still
+    switch to a broadcast later from runtime sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = planned_size(df)
+    if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df
 
