@@ -1,5 +1,6 @@
 import itertools
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -62,7 +63,8 @@ def test_minhash_recall(spark):
 
 
 def test_jaccard_and_price_rule(spark):
-    df = spark.createDataFrame([(["a", "b"], ["b", "c"], 1000, 1050), ([], [], 100, 95), (["a"], [], 100, 106)],
+    df = spark.createDataFrame([(["a", "b"], ["b", "c"], Decimal(1000), Decimal(1050)), ([], [], Decimal(100), Decimal(95)),
+                                (["a"], [], Decimal(100), Decimal(106))],
                                "x array<string>, y array<string>, p decimal(20,0), q decimal(20,0)")
     rows = df.select(S.jaccard(F.col("x"), F.col("y")).alias("j"), S.within_price(F.col("p"), F.col("q")).alias("w")).collect()
     assert [(round(r.j, 6), r.w) for r in rows] == [(0.333333, True), (1.0, True), (0.0, False)]
