@@ -43,9 +43,21 @@ def nfc(col: Column) -> Column:
     return F.coalesce(_nfc(F.when(needs, col)), col)
 
 
+# The same set as single characters: every code point whose str.isspace()
+# holds (all lie below U+3001).
+WHITESPACE_CHARS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
+
 def collapse_ws(col: Column) -> Column:
-    """White space runs to one space, then trimmed; null stays null."""
-    return F.trim(F.regexp_replace(col, WHITESPACE_CLASS + "+", " "))
+    """White space runs to one space, then trimmed; null stays null.
+
+    Every white-space character becomes a plain space by a per-character
+    map, and only runs of two or more spaces go through the regex: most
+    gaps between words are single spaces, and a regex replacing each of
+    them costs several times more on long descriptions.
+    """
+    spaced = F.translate(col, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.trim(F.regexp_replace(spaced, "  +", " "))
 
 
 def clean_text(col: Column) -> Column:

@@ -162,7 +162,7 @@ def _feature(label_words: list[str]) -> Column:
 
 def harmonise(feed: DataFrame, portals: DataFrame) -> DataFrame:
     """Gated feed messages mapped onto one typed listing row, whatever the portal's shape."""
-    gated = gate.gated_messages(feed).withColumn("_v", F.try_parse_json("msg_value"))
+    gated = gate.gated_messages(feed, keep_variant=True)
     gated = gated.join(lookup_side(portals.select("source", "price_profile")), "source", "left")
     loc_is_object = F.coalesce(F.schema_of_variant(_v("$.location", "variant")).startswith("OBJECT"), F.lit(False))
     loc_text = F.when(~loc_is_object, _v("$.location"))
