@@ -98,3 +98,15 @@ def test_connected_components_match_union_find(spark):
     got = {r.node: r.component for r in connected_components(
         spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert got == want
+
+
+def test_connected_components_on_a_long_shuffled_path(spark):
+    rnd = random.Random(3)
+    ids = [f"v{i:03d}" for i in range(300)]
+    order = ids[:]
+    rnd.shuffle(order)
+    edges = [(order[i], order[i + 1]) for i in range(len(order) - 1)]
+    edges += [(order[5], order[5]), ("w1", "w2"), ("w2", "w1")]
+    got = {r.node: r.component for r in connected_components(
+        spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert got == {**{n: "v000" for n in ids}, "w1": "w1", "w2": "w1"}
