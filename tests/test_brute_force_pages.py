@@ -288,3 +288,11 @@ def test_extraction_report(spark, crawl):
     got = {r.source: (r.pages, r.listing_pages, r.detail_pages, r.blocked, r.missing, r.empty, r.cards,
                       r.empty_title_share, r.empty_price_share) for r in P.extraction_report(spark, crawl.base).collect()}
     assert got == rows
+
+
+def test_card_counts(spark, crawl):
+    found, kept = Counter(), Counter(v["source"] for v in crawl.listings().values())
+    for p in crawl.kept_pages():
+        found[p["source"]] += len(crawl.cards(p))
+    got = {r.source: (r.found, r.kept) for r in P.card_counts(spark, crawl.base).collect()}
+    assert got == {s: (n, kept[s]) for s, n in found.items()}
