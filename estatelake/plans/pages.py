@@ -347,12 +347,12 @@ def _last_wins(pairs: Column) -> Column:
     ) | (i + 1 == F.size(pairs)))
 
 
-def page_features(spark: SparkSession, base: str) -> DataFrame:
-    """Typed canonical features routed by the label rule table."""
+def features_by_page(spark: SparkSession, base: str) -> DataFrame:
+    """page_id, source, the typed canonical features and features_raw of usable detail pages."""
     details = _details(spark, base).join(_portals(spark, base).select("source", "spec_style"), "source", "left")
-    pairs = details.select("page_id", spec_pairs(F.col("html"), F.col("spec_style")).alias("pairs"))
+    pairs = details.select("page_id", "source", spec_pairs(F.col("html"), F.col("spec_style")).alias("pairs"))
     pairs = pairs.cache()
-    raw = pairs.select("page_id", F.map_from_entries(_last_wins(F.col("pairs"))).alias("features_raw"))
+    raw = pairs.select("page_id", "source", F.map_from_entries(_last_wins(F.col("pairs"))).alias("features_raw"))
     rules = lookup_side(tables.feature_rules(spark, base).select("rule_id", "pattern", "field", "priority"))
     exploded = pairs.select("page_id", F.posexplode("pairs").alias("pos", "p")).select(
         "page_id", "pos", F.col("p.label").alias("label"), F.col("p.value").alias("value"))
@@ -373,7 +373,26 @@ def page_features(spark: SparkSession, base: str) -> DataFrame:
         else:
             typed.append(F.col(f).alias(f))
     typed_df = wide.select("page_id", *typed)
-    return raw.join(typed_df, "page_id", "left").select("page_id", *FEATURE_FIELDS, "features_raw")
+    return raw.join(typed_df, "page_id", "left").select("page_id", "source", *FEATURE_FIELDS, "features_raw")
+
+
+def page_features(spark: SparkSession, base: str) -> DataFrame:
+    """Typed canonical features routed by the label rule table."""
+    return features_by_page(spark, base).select("page_id", *FEATURE_FIELDS, "features_raw")
+
+
+def feature_fill_by_portal(spark: SparkSession, base: str) -> DataFrame:
+    """Per portal and canonical feature: usable detail pages, pages that gave it, and the share.
+
+    A share that drops for one portal while the others hold steady points
+    at a spec label the rule table no longer routes.
+    """
+    feats = features_by_page(spark, base)
+    cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).isNotNull().alias("found")) for f in FEATURE_FIELDS])
+    stacked = feats.select("source", F.explode(cells).alias("c")).select("source", "c.field", "c.found")
+    counts = stacked.groupBy("source", "field").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if("found").alias("found"))
+    return counts.withColumn("share", F.col("found") / F.col("pages"))
 
 
 def extraction_report(spark: SparkSession, base: str) -> DataFrame:

@@ -296,3 +296,18 @@ def test_card_counts(spark, crawl):
         found[p["source"]] += len(crawl.cards(p))
     got = {r.source: (r.found, r.kept) for r in P.card_counts(spark, crawl.base).collect()}
     assert got == {s: (n, kept[s]) for s, n in found.items()}
+
+
+def test_feature_fill_by_portal(spark, crawl):
+    features = {r.page_id: r for r in P.page_features(spark, crawl.base).collect()}
+    source = {p["page_id"]: p["source"] for p in crawl.details()}
+    want = Counter()
+    for page_id, row in features.items():
+        for f in P.FEATURE_FIELDS:
+            want[(source[page_id], f, "pages")] += 1
+            want[(source[page_id], f, "found")] += getattr(row, f) is not None
+    got = {(r.source, r.field): (r.pages, r.found, r.share) for r in P.feature_fill_by_portal(spark, crawl.base).collect()}
+    assert set(got) == {(s, f) for s, f, _ in want}
+    for (s, f), (pages, found, share) in got.items():
+        assert (pages, found) == (want[(s, f, "pages")], want[(s, f, "found")])
+        assert math.isclose(share, found / pages)
