@@ -27,24 +27,22 @@ def union_sources(spark: SparkSession, base: str) -> DataFrame:
     """Per-portal card extracts appended into one table.
 
     Portals whose messages carry a structured place get district and city
-    columns; portals with a plain place string keep only the text. The
-    union tolerates columns that only some extracts have.
+    columns; portals with a plain place string keep only the text. Each
+    column that only some portals have is null for the others. The extracts
+    are built in one pass over the pages: the portal's shape and price
+    profile arrive by a join, not by one scan per portal.
     """
-    portals = tables.portal_config(spark, base)
-    listing_cards = P.pages_to_listings(spark, base)
-    shapes = portals.select("source", "location_shape", "price_profile").collect()
-    extracts = []
-    for row in shapes:
-        part = listing_cards.filter(F.col("source") == row["source"]).withColumn(
-            "price", price.parse_price(F.col("price_text"), F.lit(row["price_profile"])))
-        if row["location_shape"] == "struct":
-            _, district, city = _tail_parts(F.col("location_text"))
-            part = part.withColumn("district", district).withColumn("city", city).drop("location_text")
-        extracts.append(part)
-    out = extracts[0]
-    for part in extracts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
+    shapes = lookup_side(tables.portal_config(spark, base).select("source", "location_shape", "price_profile"))
+    cards = P.pages_to_listings(spark, base).join(shapes, "source", "left")
+    structured = F.coalesce(F.col("location_shape") == "struct", F.lit(False))
+    _, district, city = _tail_parts(F.col("location_text"))
+    return cards.select(
+        "page_id", "card_no", "run_id", "source", "source_id", "url", "title", "price_text", "is_vip", "is_verified",
+        price.parse_price(F.col("price_text"), F.col("price_profile")).alias("price"),
+        F.when(structured, district).alias("district"),
+        F.when(structured, city).alias("city"),
+        F.when(~structured, F.col("location_text")).alias("location_text"),
+    )
 
 
 def _detail_fields(details: DataFrame) -> DataFrame:

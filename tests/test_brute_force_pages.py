@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from htmldom import collapse, parse
 
+from estatelake.plans import crawl as C
 from estatelake.plans import pages as P
 
 CHALLENGE = "Verify you are human"
@@ -311,3 +312,17 @@ def test_feature_fill_by_portal(spark, crawl):
     for (s, f), (pages, found, share) in got.items():
         assert (pages, found) == (want[(s, f, "pages")], want[(s, f, "found")])
         assert math.isclose(share, found / pages)
+
+
+def test_union_sources_keeps_each_portals_place_shape(spark, crawl):
+    cards = crawl.listings()
+    got = {(r.page_id, r.card_no): r for r in C.union_sources(spark, crawl.base).collect()}
+    assert set(got) == set(cards)
+    for k, c in cards.items():
+        r = got[k]
+        if crawl.portal[c["source"]]["location_shape"] == "struct":
+            parts = [p.strip() for p in c["location_text"].split(",")]
+            assert r.location_text is None
+            assert (r.district, r.city) == (parts[-2] if len(parts) >= 2 else None, parts[-1])
+        else:
+            assert (r.district, r.city, r.location_text) == (None, None, c["location_text"])
