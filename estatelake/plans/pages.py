@@ -261,7 +261,6 @@ def _pair(lat: Column, lon: Column, method: str) -> Column:
 
 def coordinates(html: Column) -> Column:
     """First (latitude, longitude, method) found by the ordered marker cascade."""
-    iframe = M.first_match(html, "(<iframe\\b[^>]*>)", 1)
     map_iframe_src = M.first_match(html, "(?s)<iframe\\b(?=[^>]*(?:\\sclass=\"map\"|map))[^>]*\\ssrc=\"([^\"]*)\"", 1)
     decoded = F.try_url_decode(map_iframe_src)
     q = lambda g: M.first_match(decoded, f"[?&]q={_NUM}\\s*,\\s*{_NUM}", g)
@@ -282,7 +281,6 @@ def coordinates(html: Column) -> Column:
         return F.when(hemi == neg, -v).otherwise(v)
 
     mc = lambda g: M.first_match(html, f"mapcenter\\s*=\\s*\\[\\s*{_NUM}\\s*,\\s*{_NUM}\\s*\\]", g)
-    del iframe
     return F.coalesce(
         _pair(q(1), q(2), "iframe_q"),
         _pair(at(1), at(2), "@pattern"),

@@ -2,10 +2,12 @@
 
 import datetime
 import hashlib
+import json
 import math
 import os
 import re
 import unicodedata
+import urllib.parse
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -326,3 +328,56 @@ def test_union_sources_keeps_each_portals_place_shape(spark, crawl):
             assert (r.district, r.city) == (parts[-2] if len(parts) >= 2 else None, parts[-1])
         else:
             assert (r.district, r.city, r.location_text) == (None, None, c["location_text"])
+
+
+def test_page_coordinates_cascade(spark, crawl):
+    num = r"(-?[0-9]+(?:\.[0-9]+)?)"
+
+    def ok(lat, lon):
+        return lat is not None and lon is not None and -90 <= lat <= 90 and -180 <= lon <= 180
+
+    want = {}
+    for p in crawl.details():
+        root, html = crawl.dom(p), p["html"]
+        found = []
+        frame = root.find(lambda n: n.tag == "iframe" and ("map" in n.classes() or "map" in n.attrs.get("src", "")))
+        if frame is not None:
+            m = re.search(r"[?&]q=" + num + r"\s*,\s*" + num, urllib.parse.unquote(frame.attrs.get("src", "")))
+            if m:
+                found.append((float(m.group(1)), float(m.group(2)), "iframe_q"))
+        link = root.find(lambda n: n.tag == "a" and re.search(r"@-?[0-9]", n.attrs.get("href", "")))
+        if link is not None:
+            m = re.search("@" + num + "," + num, link.attrs["href"])
+            if m:
+                found.append((float(m.group(1)), float(m.group(2)), "@pattern"))
+        lat = root.find(lambda n: re.fullmatch(num, n.attrs.get("data-lat", "x")) is not None)
+        lng = root.find(lambda n: re.fullmatch(num, n.attrs.get("data-lng", "x")) is not None)
+        if lat is not None and lng is not None:
+            found.append((float(lat.attrs["data-lat"]), float(lng.attrs["data-lng"]), "data_attr"))
+        ld = root.find(lambda n: n.tag == "script" and n.attrs.get("type") == "application/ld+json")
+        if ld is not None:
+            try:
+                doc = json.loads(ld.text())
+                doc = doc[0] if isinstance(doc, list) else doc
+                geo = doc.get("geo") or {}
+                found.append((float(geo["latitude"]), float(geo["longitude"]), "json_ld"))
+            except (ValueError, KeyError, TypeError, AttributeError, IndexError):
+                pass
+        m = re.search(r"([0-9]+)°\s*([0-9]+)['′]\s*([0-9]+(?:\.[0-9]+)?)[\"″]\s*([NS])\s*,?\s*"
+                      r"([0-9]+)°\s*([0-9]+)['′]\s*([0-9]+(?:\.[0-9]+)?)[\"″]\s*([EW])", root.text(skip_scripts=True))
+        if m:
+            la = int(m.group(1)) + int(m.group(2)) / 60 + float(m.group(3)) / 3600
+            lo = int(m.group(5)) + int(m.group(6)) / 60 + float(m.group(7)) / 3600
+            found.append((-la if m.group(4) == "S" else la, -lo if m.group(8) == "W" else lo, "dms"))
+        m = re.search(r"mapcenter\s*=\s*\[\s*" + num + r"\s*,\s*" + num + r"\s*\]", html)
+        if m:
+            found.append((float(m.group(2)), float(m.group(1)), "mapcenter"))
+        first = next((f for f in found if ok(f[0], f[1])), (None, None, None))
+        want[p["page_id"]] = first
+    got = {r.page_id: (r.latitude, r.longitude, r.method) for r in P.page_coordinates(spark, crawl.base).collect()}
+    assert set(got) == set(want)
+    for k, (lat, lon, method) in want.items():
+        g = got[k]
+        assert g[2] == method, (k, g, want[k])
+        if method is not None:
+            assert math.isclose(g[0], lat, abs_tol=1e-9) and math.isclose(g[1], lon, abs_tol=1e-9), (k, g, want[k])
