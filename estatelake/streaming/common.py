@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: state store, versions, runs."""
+"""Shared pieces of the streaming jobs: state store, runs, complete-mode sinks."""
 
 from __future__ import annotations
 
@@ -38,17 +38,3 @@ def complete_table(target: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
     return write
-
-
-def latest_version_path(spark: SparkSession, table: str) -> str | None:
-    """Path of the highest v=N folder of a versioned table, if any."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table + "/v=*")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(hpath)
-    if not found:
-        return None
-    done = [s.getPath().toString() for s in found if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    if not done:
-        return None
-    return max(done, key=lambda p: int(p.rsplit("v=", 1)[1]))

@@ -8,15 +8,15 @@ micro-batch neither loses nor repeats a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.operators import gate
 from estatelake.plans.feed import merge_latest, upsert_candidates
-from estatelake.session import run_dir
+from estatelake.session import run_dir, shared_dir
 from estatelake.sources import streams, tables
-from estatelake.sources.fs import path_exists
-from estatelake.streaming.common import complete_table, latest_version_path, run_to_end, use_rocksdb_state
+from estatelake.sources.fs import glob_matches, path_exists
+from estatelake.streaming.common import complete_table, run_to_end, use_rocksdb_state
 
 
 def bronze_batch_writer(spark: SparkSession, out: str):
@@ -98,19 +98,42 @@ def feed_source_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     return source_counts_table(spark, out)
 
 
-def upsert_batch_writer(spark: SparkSession, table: str):
+# Hash buckets of the current-listing table. A micro-batch rewrites only the
+# buckets its keys fall in; the count is fixed for the life of a table.
+UPSERT_BUCKETS = 64
+
+
+def key_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("source", "source_id"), F.lit(buckets)).cast("int")
+
+
+def upsert_batch_writer(spark: SparkSession, table: str, buckets: int = UPSERT_BUCKETS):
     """foreachBatch body of the current-listing merge.
 
-    Version N of the table is version N-1 merged with batch N (latest
-    crawled_at per key, ties to the smaller offset), written to its own
-    folder; a replayed batch rewrites the same version from the same input.
+    The table is partitioned by a hash bucket of the key. The batch is
+    reduced to one row per key, the stored rows of the buckets it touches
+    are read back, both are merged (latest crawled_at, ties to the smaller
+    offset) and only those buckets are overwritten; the rest of the table
+    is not read. The merged rows are checkpointed first, so the overwrite
+    never reads the files it replaces. Merging is idempotent: a replayed
+    batch, even after a write that stopped half way, leaves the same table.
     """
+    shared_dir(spark)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = upsert_candidates(batch)
-        prev_path = f"{table}/v={batch_id - 1}"
-        if batch_id > 0 and path_exists(spark, prev_path + "/_SUCCESS"):
-            fresh = fresh.unionByName(spark.read.parquet(prev_path))
-        merge_latest(fresh).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+        fresh = merge_latest(upsert_candidates(batch)).withColumn("bucket", key_bucket(buckets)).checkpoint()
+        # At most `buckets` small numbers reach the driver.
+        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        merged = fresh
+        # A dynamic partition overwrite leaves no marker at the table root;
+        # stored bucket files are what show that the table holds rows.
+        if glob_matches(spark, table + "/bucket=*/*.parquet"):
+            stored = spark.read.parquet(table).filter(F.col("bucket").isin(touched))
+            merged = merge_latest(stored.unionByName(fresh)).withColumn("bucket", key_bucket(buckets)).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
 
     return process
 
@@ -121,10 +144,7 @@ def run_listing_upsert(spark: SparkSession, feed: DataFrame, out: str, available
 
 
 def current_table(spark: SparkSession, out: str) -> DataFrame:
-    path = latest_version_path(spark, f"{out}/current")
-    if path is None:
-        raise RuntimeError("the merge has not written any version yet")
-    return spark.read.parquet(path).select("source", "source_id", "kafka_offset", "crawled_at", "document")
+    return spark.read.parquet(f"{out}/current").select("source", "source_id", "kafka_offset", "crawled_at", "document")
 
 
 def listing_upsert_merge(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from estatelake.plans.feed import stored_listings
+from estatelake.plans.feed import merge_latest, stored_listings, upsert_candidates
 from estatelake.sources import streams
 from estatelake.streaming import feed as feed_stream
 from estatelake.streaming import log as log_stream
@@ -68,6 +68,30 @@ def test_upsert_merge_is_batch_independent(spark):
     assert [tuple(r) for r in again] == [("a", "1", 4)]
 
 
+def test_upsert_rewrites_only_the_buckets_a_batch_touches(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-buckets-"), "current")
+    writer = feed_stream.upsert_batch_writer(spark, table, buckets=8)
+    first = [_msg(i, "a", str(i), f"t{i}", f"2024-01-0{1 + i % 5}T00:00:00") for i in range(40)]
+    writer(spark.createDataFrame(first, streams.FEED_SCHEMA), 0)
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("bucket=")}
+    before = files()
+    assert len(before) == 8
+    later = [_msg(100, "a", "7", "newer", "2024-02-01T00:00:00"), _msg(101, "a", "8", "older", "2023-01-01T00:00:00")]
+    writer(spark.createDataFrame(later, streams.FEED_SCHEMA), 1)
+    keys = spark.createDataFrame([("a", "7"), ("a", "8")], "source string, source_id string")
+    touched = {f"bucket={r.b}" for r in keys.select(feed_stream.key_bucket(8).alias("b")).collect()}
+    after = files()
+    assert {d for d in before if before[d] != after[d]} <= touched
+    everything = spark.createDataFrame(first + later, streams.FEED_SCHEMA)
+    want = sorted(tuple(r) for r in merge_latest(upsert_candidates(everything)).select(
+        "source", "source_id", "kafka_offset").collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(table).select("source", "source_id", "kafka_offset").collect())
+    assert got == want
+    assert ("a", "7", 100) in got and ("a", "8", 8) in got
+
+
 def test_log_streams_equal_batch(spark, small):
     out = tempfile.mkdtemp(prefix="log-")
     log = streams.parquet_stream(spark, os.path.join(small, "crawl_log.parquet"), streams.LOG_SCHEMA)
