@@ -1,7 +1,10 @@
 import itertools
+import math
 import random
 from decimal import Decimal
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from estatelake.operators import similarity as S
@@ -110,3 +113,14 @@ def test_connected_components_on_a_long_shuffled_path(spark):
     got = {r.node: r.component for r in connected_components(
         spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert got == {**{n: "v000" for n in ids}, "w1": "w1", "w2": "w1"}
+
+
+def test_hyperplane_plan_grows_bits_with_the_data_and_keeps_recall():
+    plans = [S.hyperplane_plan(n) for n in (4_000, 4_000_000, 4_000_000_000)]
+    assert plans[0] == (46, 12)
+    assert [b for _, b in plans] == sorted(b for _, b in plans) and plans[-1][1] > plans[0][1]
+    agree = 1 - math.acos(0.85) / math.pi
+    for bands, bits in plans:
+        assert 1 - (1 - agree ** bits) ** bands >= 0.99
+    # Band k's planes do not depend on how many bands there are.
+    assert np.array_equal(S.hyperplanes(24, 5, 12)[:3], S.hyperplanes(24, 3, 12))
