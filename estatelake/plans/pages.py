@@ -346,21 +346,29 @@ def _last_wins(pairs: Column) -> Column:
 
 
 def features_by_page(spark: SparkSession, base: str) -> DataFrame:
-    """page_id, source, the typed canonical features and features_raw of usable detail pages."""
+    """page_id, source, the typed canonical features and features_raw of usable detail pages.
+
+    One pass over the pages: each spec pair is exploded with the page's raw
+    label map beside it, offered to the rules it matches (a left theta join
+    with the broadcast rule table), and the page is put back together by
+    aggregation; nothing is cached or joined back.
+    """
     details = _details(spark, base).join(_portals(spark, base).select("source", "spec_style"), "source", "left")
-    pairs = details.select("page_id", "source", spec_pairs(F.col("html"), F.col("spec_style")).alias("pairs"))
-    pairs = pairs.cache()
-    raw = pairs.select("page_id", "source", F.map_from_entries(_last_wins(F.col("pairs"))).alias("features_raw"))
+    paired = details.select("page_id", "source", spec_pairs(F.col("html"), F.col("spec_style")).alias("pairs"))
+    pairs = F.col("pairs")
+    staged = paired.select("page_id", "source", F.map_from_entries(_last_wins(pairs)).alias("features_raw"),
+                           F.posexplode_outer(pairs).alias("pos", "p"))
     rules = lookup_side(tables.feature_rules(spark, base).select("rule_id", "pattern", "field", "priority"))
-    exploded = pairs.select("page_id", F.posexplode("pairs").alias("pos", "p")).select(
-        "page_id", "pos", F.col("p.label").alias("label"), F.col("p.value").alias("value"))
-    matched = exploded.join(rules, F.lower(F.col("label")).contains(F.col("pattern")), "inner")
-    routed = matched.groupBy("page_id", "pos").agg(
-        F.min_by(F.struct("field", "value"), F.struct("priority", "rule_id")).alias("r"))
-    per_field = routed.groupBy("page_id", F.col("r.field").alias("field")).agg(
-        F.max_by(F.col("r.value"), F.col("pos")).alias("value"))
-    wide = per_field.groupBy("page_id").pivot("field", FEATURE_FIELDS).agg(F.first("value"))
+    matched = staged.join(rules, F.lower(F.col("p.label")).contains(F.col("pattern")), "left")
+    # Per pair, the matching rule of lowest priority, ties to the lowest rule_id.
+    routed = matched.groupBy("page_id", "source", "pos").agg(
+        F.first("features_raw").alias("features_raw"),
+        F.min_by(F.struct(F.col("field"), F.col("p.value").alias("value")),
+                 F.when(F.col("field").isNotNull(), F.struct("priority", "rule_id"))).alias("r"))
+    # Per field, the value of its last routed pair.
     number = lambda c: F.regexp_replace(F.regexp_extract(c, "[0-9]+(?:[.,][0-9]+)?", 0), ",", ".")
+    picks = [F.max_by(F.col("r.value"), F.when(F.col("r.field") == f, F.col("pos"))).alias(f) for f in FEATURE_FIELDS]
+    wide = routed.groupBy("page_id", "source").agg(F.first("features_raw").alias("features_raw"), *picks)
     typed = []
     for f in FEATURE_FIELDS:
         n = number(F.col(f))
@@ -370,8 +378,7 @@ def features_by_page(spark: SparkSession, base: str) -> DataFrame:
             typed.append(F.when(n != "", F.floor(n.cast("double")).cast("int")).alias(f))
         else:
             typed.append(F.col(f).alias(f))
-    typed_df = wide.select("page_id", *typed)
-    return raw.join(typed_df, "page_id", "left").select("page_id", "source", *FEATURE_FIELDS, "features_raw")
+    return wide.select("page_id", "source", *typed, "features_raw")
 
 
 def page_features(spark: SparkSession, base: str) -> DataFrame:
