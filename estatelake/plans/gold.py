@@ -9,7 +9,7 @@ from estatelake.functions import dates, text
 from estatelake.functions.price import price_per_m2
 from estatelake.operators.quantiles import lower_median
 from estatelake.operators.sequence import join_on
-from estatelake.plans.silver import current_listings, silver_split
+from estatelake.plans.silver import SILVER_COLUMNS, current_listings, silver_split
 from estatelake.session import run_dir
 from estatelake.sources import tables
 
@@ -34,7 +34,7 @@ def dim_location_frame(current: DataFrame) -> DataFrame:
 def dim_location(spark: SparkSession, base: str) -> DataFrame:
     """Location dimension written as a table and read back."""
     out = run_dir(spark, "dim_location")
-    dim_location_frame(current_listings(spark, base)).write.mode("overwrite").parquet(out)
+    dim_location_frame(current_listings(spark, base, SILVER_COLUMNS)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -86,12 +86,12 @@ FACT_COLUMNS = ["source", "source_id", "date_key", "location_key", "property_typ
 def fact_listings(spark: SparkSession, base: str) -> DataFrame:
     """Listing fact table, written partitioned by crawl month and read back."""
     out = run_dir(spark, "fact_listings")
-    fact_frame(current_listings(spark, base)).write.mode("overwrite").partitionBy("month").parquet(out)
+    fact_frame(current_listings(spark, base, SILVER_COLUMNS)).write.mode("overwrite").partitionBy("month").parquet(out)
     return spark.read.parquet(out).select(*FACT_COLUMNS)
 
 
 def _sales(spark: SparkSession, base: str) -> DataFrame:
-    return fact_frame(current_listings(spark, base)).filter(~F.col("is_rent"))
+    return fact_frame(current_listings(spark, base, SILVER_COLUMNS)).filter(~F.col("is_rent"))
 
 
 def listing_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -148,7 +148,7 @@ def price_per_m2_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def poster_listing_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per poster phone: current listings, sources, and first crawl."""
-    current = current_listings(spark, base).withColumn("phone", text.digits_phone(F.col("contact_info.phone")))
+    current = current_listings(spark, base, ["contact_info"]).withColumn("phone", text.digits_phone(F.col("contact_info.phone")))
     return current.filter(F.col("phone").isNotNull()).groupBy("phone").agg(
         F.count(F.lit(1)).alias("listings"),
         F.countDistinct("source").alias("sources"),
@@ -167,7 +167,7 @@ def approx_poster_counts(spark: SparkSession, base: str, rsd: float = 0.01) -> D
 
 def cross_posted(spark: SparkSession, base: str) -> DataFrame:
     """Phone and canonical district pairs advertised on two portals."""
-    current = current_listings(spark, base).select(
+    current = current_listings(spark, base, ["contact_info"]).select(
         "source", text.digits_phone(F.col("contact_info.phone")).alias("phone"), F.col("c_district").alias("district")
     ).filter(F.col("phone").isNotNull() & F.col("district").isNotNull())
     per = current.groupBy("phone", "district", "source").agg(F.count(F.lit(1)).alias("n"))

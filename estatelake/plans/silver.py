@@ -14,12 +14,26 @@ from estatelake.session import run_dir
 from estatelake.sources import tables
 
 
-def current_listings(spark: SparkSession, base: str) -> DataFrame:
+# Snapshot columns every current-listing view keeps: the key, the version
+# order, and what the derived place and price columns read.
+BASE_COLUMNS = ["source", "source_id", "snapshot_id", "crawled_at", "updated_at", "price", "location"]
+# Further columns the silver and gold jobs read.
+SILVER_COLUMNS = ["title", "url", "features", "property_type", "categories"]
+
+
+def current_listings(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
     """Latest crawl per listing with canonical places and price in VND.
 
     Every later job (silver, dimensions, facts, dedup) starts from this.
+    ``columns`` names the snapshot columns the caller reads beyond
+    BASE_COLUMNS (all columns when None): the newest row is chosen by an
+    aggregation of a struct, which the optimizer cannot prune, so naming
+    them keeps long texts such as descriptions out of the scan and shuffle.
     """
-    latest = versions.latest_snapshots(tables.snapshots(spark, base))
+    snap = tables.snapshots(spark, base)
+    if columns is not None:
+        snap = snap.select(*dict.fromkeys(BASE_COLUMNS + list(columns)))
+    latest = versions.latest_snapshots(snap)
     latest = with_profile(latest, tables.portal_config(spark, base))
     latest = with_canonical_places(
         latest, tables.place_aliases(spark, base), F.col("location.district"), F.col("location.city"),
@@ -65,7 +79,7 @@ def write_silver(silver: DataFrame, quarantine: DataFrame, out: str) -> None:
 
 def bronze_to_silver(spark: SparkSession, base: str) -> DataFrame:
     """Build, write and read back the silver listing table."""
-    silver, quarantine = silver_split(current_listings(spark, base))
+    silver, quarantine = silver_split(current_listings(spark, base, SILVER_COLUMNS))
     out = run_dir(spark, "silver")
     write_silver(silver, quarantine, out)
     return spark.read.parquet(f"{out}/silver").select(
