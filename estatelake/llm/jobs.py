@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm import decontamination, mixing, sharding, url_filter
+from estatelake.llm import decontamination, language_id, mixing, sharding, toxicity, url_filter
+from estatelake.llm.sampling import learns_from
 from estatelake.session import run_dir, shared_dir
 from estatelake.sources.tables import read_table
 
@@ -64,3 +65,19 @@ def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     pages = read_table(spark, tables, "pages").select("page_id", "url", page_is_bad(F.col("url"), F.col("html")).alias("was_bad"))
     return url_filter.judge_urls(pages, F.col("was_bad"), PATH_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "n_labelled", "bad_rate", "bad_rate_low")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from two of three folds."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    learns = learns_from(F.col("doc_id"), 3)
+    model = language_id.fit(docs.filter(learns))
+    return language_id.predict(docs.select("doc_id", "text"), model).select("doc_id", (~learns).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, learned from two of three folds."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    learns = learns_from(F.col("doc_id"), 3)
+    net = toxicity.fit(docs.filter(learns), read_table(spark, tables, "labels").filter(learns))
+    return toxicity.score(docs.select("doc_id", "text"), net).select("doc_id", (~learns).alias("held_out"), "score", "predicted")

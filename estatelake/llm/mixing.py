@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 # One whole copy in the integer sums.
 COPY = 10_000_000
-# A piece of a size class is made for so many documents of the whole table.
-ROWS_PER_PIECE = 10_000_000
+# Documents in one piece, about.
+PIECE_ROWS = 1_000
 
 
 def cycled_weights(sources: DataFrame, weights: list[float]) -> DataFrame:
@@ -59,7 +59,7 @@ def source_targets(totals: DataFrame, share: float, stop: float) -> DataFrame:
     rows = rows.withColumn("_level", F.when(open_weight > 0, left / open_weight))
     level = F.min(F.when(F.col("_level") <= F.col("_fills_at"), F.struct("_rank", "_level"))).over(every)["_level"]
     target = F.when(F.col("weight") > 0, F.least(F.col("_full"), F.coalesce(level * F.col("weight"), F.col("_full"))))
-    return rows.withColumn("target", F.coalesce(target, F.lit(0.0))).select("source", "source_size", "weight", "target", "n_docs")
+    return rows.withColumn("target", F.coalesce(target, F.lit(0.0))).select("source", "source_size", "weight", "target")
 
 
 def mix(docs: DataFrame, size: Column, weights: list[float], share: float = 1.0, stop: float = 2.0,
@@ -75,28 +75,28 @@ def mix(docs: DataFrame, size: Column, weights: list[float], share: float = 1.0,
     empty.
     """
     kept = [c for c in docs.columns if c.lower() not in {"size", "source_size", "target", "copies"}]
-    rows = docs.select(F.struct(*kept).alias("row"), F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
-                       F.col(source).alias("source"), F.col(key).alias("key"))
-    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    size = F.coalesce(size.cast("long"), F.lit(0))
+    rows = docs.select(F.struct(*kept).alias("row"), size.alias("size"), F.col(source).alias("source"),
+                       F.xxhash64(F.lit(seed), F.col(key)).alias("tie"),
+                       F.floor(F.log2(size + 1) * 4).alias("size_class"))
+    classes = rows.groupBy("source", "size_class").agg(F.sum("size").alias("class_size"), F.count("*").alias("n_docs"))
+    totals = classes.groupBy("source").agg(F.sum("class_size").alias("source_size"))
     targets = source_targets(cycled_weights(totals, weights), share, stop)
-    every = Window.partitionBy(F.lit(1))
-    targets = targets.select(
-        F.col("source").alias("of"), "source_size", "target",
-        F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * COPY)).otherwise(0)
-        .cast("long").alias("expected"),
-        F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(COPY)).alias("offset"),
-        F.ceil(F.sum("n_docs").over(every) / ROWS_PER_PIECE).alias("pieces"))
-    rows = (rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-            .withColumn("tie", F.xxhash64(F.lit(seed), "key"))
-            .withColumn("piece", F.struct(F.floor(F.log2(F.col("size") + 1) * 4).alias("size_class"),
-                                          F.pmod("tie", "pieces").alias("part"))))
+    expected = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * COPY)).otherwise(0)
+    classes = (classes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+               .select(F.col("source").alias("of"), F.col("size_class").alias("in_class"), "source_size", "target",
+                       expected.cast("long").alias("expected"), F.ceil(F.col("n_docs") / PIECE_ROWS).alias("pieces")))
+    rows = (rows.join(classes, F.col("source").eqNullSafe(F.col("of")) & (F.col("size_class") == F.col("in_class")))
+            .drop("of", "in_class")
+            .withColumn("piece", F.struct("size_class", F.pmod("tie", "pieces").alias("part"))))
     pieces = rows.groupBy("source", "piece").agg(F.sum("expected").alias("held"))
     ahead = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(COPY))
     pieces = pieces.select(F.col("source").alias("of"), F.col("piece").alias("in_piece"),
-                           F.coalesce(F.sum("held").over(ahead), F.lit(0)).alias("start"))
-    within = (Window.partitionBy("source", "piece").orderBy("size", "tie", "key")
+                           (offset + F.coalesce(F.sum("held").over(ahead), F.lit(0))).alias("start"))
+    within = (Window.partitionBy("source", "piece").orderBy("size", "tie")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    end = F.col("start") + F.col("offset") + F.sum("expected").over(within)
+    end = F.col("start") + F.sum("expected").over(within)
     copies = F.floor(end / COPY) - F.floor((end - F.col("expected")) / COPY)
     return (rows.join(pieces, F.col("source").eqNullSafe(F.col("of")) & (F.col("piece") == F.col("in_piece")))
             .withColumn("copies", copies.cast("int"))
