@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm import decontamination, language_id, mixing, sharding, toxicity, url_filter
+from estatelake.llm import decontamination, hamming_search, language_id, mixing, near_dedup, quality, sharding, toxicity, url_filter
 from estatelake.llm.sampling import learns_from
 from estatelake.session import run_dir, shared_dir
 from estatelake.sources.tables import read_table
@@ -81,3 +81,20 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     learns = learns_from(F.col("doc_id"), 3)
     net = toxicity.fit(docs.filter(learns), read_table(spark, tables, "labels").filter(learns))
     return toxicity.score(docs.select("doc_id", "text"), net).select("doc_id", (~learns).alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest embeddings, by their binary codes, of every embedding whose id is divisible by 100."""
+    codes = hamming_search.binary_codes(read_table(spark, tables, "embeddings").select("vec_id", "embedding")).select("vec_id", "code")
+    return hamming_search.nearest_codes(codes, codes.filter(F.col("vec_id") % 100 == 0), k=10)
+
+
+def document_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of exact and near copies of every document."""
+    return near_dedup.copy_groups(read_table(spark, tables, "documents")).select(
+        "doc_id", F.col("group").alias("group_id"), "n_links", (F.col("group") == F.col("doc_id")).alias("keep"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document, learned from heuristic votes alone."""
+    return quality.judge_quality(read_table(spark, tables, "documents").select("doc_id", "text")).drop("text")

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET_BYTES = 16 * 1024 * 1024
+# The table of buckets is broadcast up to so many rows of three numbers.
+BROADCAST_BUCKETS = 500_000
 
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
@@ -70,5 +72,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id",
     ahead = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = written.groupBy("shard", "bucket").count().select(
         "shard", "bucket", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("start"))
+    if shards * buckets <= BROADCAST_BUCKETS:
+        starts = F.broadcast(starts)
     return written.join(starts, ["shard", "bucket"]).select(
         "row.*", "shard", (F.col("start") + F.col("place")).alias("slot"))

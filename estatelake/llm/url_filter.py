@@ -10,7 +10,7 @@ above the limit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Strength of a prior, in pages, where the rates below it can't tell it, and its bounds.
@@ -46,21 +46,24 @@ def _shrunk(rates: DataFrame, level: str, parents: DataFrame | None) -> DataFram
     """
     above = LEVELS[:LEVELS.index(level)]
     own = rates.groupBy(*above, level).agg(F.sum("pages").alias("n"), F.sum("bad").alias("k"))
-    up = list(above[-1:]) or ["all"]
-    own = own if above else own.withColumn("all", F.lit(0))
-    k, n, groups = F.sum("k"), F.sum("n"), F.count("*")
+    # The suffixes have no parent: all of them, one row each, form one group.
+    total = (lambda c: c) if above else (lambda c: c.over(Window.partitionBy(F.lit(1))))
+    k, n, groups = total(F.sum("k")), total(F.sum("n")), total(F.count("*"))
     mean = k / n
     chance = mean * (1 - mean)
-    spread = F.sum(F.col("k") * F.col("k") / F.col("n")) - k * k / n
-    room = n - F.sum(F.col("n") * F.col("n")) / n
+    spread = total(F.sum(F.col("k") * F.col("k") / F.col("n"))) - k * k / n
+    room = n - total(F.sum(F.col("n") * F.col("n"))) / n
     between = F.try_divide(spread - (groups - 1) * chance, room * chance)
     strength = F.when(between > 0, F.greatest(F.lit(LEAST_STRENGTH), F.least(F.lit(MOST_STRENGTH), 1 / between - 1)))
     # No more spread than chance gives: the rates are alike, so the prior is as strong as it may be.
     strength = F.coalesce(strength, F.when((groups > 1) & (between <= 0), F.lit(MOST_STRENGTH)), F.lit(DEFAULT_STRENGTH))
-    priors = own.groupBy(*up).agg(((k + 0.5) / (n + 1)).alias("mean"), strength.alias("strength"))
-    if parents is not None:  # a parent's own rate is shrunk too
-        priors = priors.drop("mean").join(parents.select(*up, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("mean")), up)
-    return own.join(priors, up).select(
+    if above:  # a parent's own rate is shrunk too
+        parent = above[-1]
+        own = own.join(own.groupBy(parent).agg(strength.alias("strength")), parent).join(parents.select(
+            parent, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("mean")), parent)
+    else:
+        own = own.withColumns({"strength": strength, "mean": (k + 0.5) / (n + 1)})
+    return own.select(
         *above, level, "n", (F.col("k") + F.col("strength") * F.col("mean")).alias("alpha"),
         (F.col("n") - F.col("k") + F.col("strength") * (1 - F.col("mean"))).alias("beta"))
 
