@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                    for b in range(256))
 _LOWER = np.frombuffer(WORD_BYTES, np.uint8)
+# The same for tokens between ASCII white space.
+TOKEN_BYTES = np.array([b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256)], np.uint8)
 # An odd multiplier has an inverse modulo 2^64.
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -66,9 +68,9 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_STEP, SLICE_BYTES), _powers(_BACK, SLICE_BYTES)
 
 
-def hashed_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(data: np.ndarray, starts: np.ndarray, table: np.ndarray = _LOWER) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word, and where the words of each text start among them (and the last end)."""
-    low = _LOWER[data]
+    low = table[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = low != 32
     cut = np.zeros(len(data) + 1, bool)

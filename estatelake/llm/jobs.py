@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm import decontamination, hamming_search, language_id, mixing, near_dedup, quality, sharding, toxicity, url_filter
+from estatelake.llm import context_tree, decontamination, hamming_search, language_id, mixing, near_dedup, quality, sharding, toxicity, url_filter
 from estatelake.llm.sampling import learns_from
 from estatelake.session import run_dir, shared_dir
 from estatelake.sources.tables import read_table
@@ -98,3 +98,10 @@ def document_copies(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document, learned from heuristic votes alone."""
     return quality.judge_quality(read_table(spark, tables, "documents").select("doc_id", "text")).drop("text")
+
+
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probability of every document under a model of four of five folds."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return context_tree.score_texts(docs, learns_from(F.col("doc_id"), 5)).select(
+        "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
