@@ -72,17 +72,20 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, key: str = "
     index = codes.select("code", "ids", F.posexplode(F.array(*[_segment(F.col("code"), s) for s in range(SEGMENTS)]))
                          .alias("segment", "value")).checkpoint()
     asked = queries.filter(F.col(key).isNotNull() & F.col("code").isNotNull()).select(F.col(key).alias("query"), F.col("code").alias("of"))
-    open_codes = asked.select("of").distinct().checkpoint()
+    # bound: the distance of the k-th code found so far; what lies beyond it is not looked at again.
+    open_codes = asked.select("of", F.lit(BITS).alias("bound")).distinct().checkpoint()
     total = min(k, held.count())
     found = near = None
     for radius in range(SEGMENT_BITS + 1):
         changes = F.filter(F.sequence(F.lit(0), F.lit((1 << SEGMENT_BITS) - 1)), lambda c: F.bit_count(c) == radius)
         for segment in range(SEGMENTS):
             covered = SEGMENTS * radius + segment
-            probes = open_codes.select("of", F.explode(changes).alias("change")).select(
-                "of", F.lit(segment).alias("segment"), _segment(F.col("of"), segment).bitwiseXOR(F.col("change")).alias("value"))
-            new = probes.join(index, ["segment", "value"]).select(
-                "of", "code", "ids", F.bit_count(F.col("of").bitwiseXOR(F.col("code"))).alias("distance"))
+            probes = open_codes.select("of", "bound", F.explode(changes).alias("change")).select(
+                "of", "bound", F.lit(segment).alias("segment"), _segment(F.col("of"), segment).bitwiseXOR(F.col("change")).alias("value"))
+            distance = F.bit_count(F.col("of").bitwiseXOR(F.col("code")))
+            new = probes.alias("p").join(index.alias("i"), (F.col("p.segment") == F.col("i.segment"))
+                                         & (F.col("p.value") == F.col("i.value")) & (distance <= F.col("bound"))).select(
+                "of", "code", "ids", distance.alias("distance"))
             found = new if found is None else found.unionByName(new)
             if segment < SEGMENTS - 1 and radius < 2:
                 continue  # the first rounds are short: their ends are looked at together
@@ -95,7 +98,9 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, key: str = "
                      .drop("before").checkpoint())
             done = found.filter(F.col("reach") <= covered)
             near = done if near is None else near.unionByName(done)
-            open_codes = open_codes.join(done.select("of").distinct(), "of", "left_anti").checkpoint()
+            reached = found.groupBy("of").agg(F.min("reach").alias("reach"))
+            open_codes = (open_codes.join(reached, "of", "left").filter(F.col("reach").isNull() | (F.col("reach") > covered))
+                          .select("of", F.coalesce("reach", "bound").alias("bound")).checkpoint())
             found = found.join(open_codes, "of", "left_semi").drop("reach")
             if open_codes.isEmpty():
                 break
