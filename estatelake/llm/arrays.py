@@ -23,7 +23,7 @@ TOKEN_BYTES = np.array([b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b f
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 # Texts are taken in slices of about so many bytes, which bounds the memory for their arrays.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def words(text: bytes) -> list[bytes]:

@@ -20,11 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatelake.llm.arrays import WORD_BYTES, words
+from estatelake.llm.arrays import words
 
 # Words of benchmark items in one broadcast automaton, and in one part of an item.
 BLOCK_WORDS, PART_WORDS = 100_000, 10_000
 
+# All ASCII characters but letters and digits, as a regular expression class.
+BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+
 FOUND = T.StructType([
     T.StructField("n_words", T.LongType()),
     T.StructField("spans", T.ArrayType(T.StructType([
@@ -162,7 +165,8 @@ def _search(spark, items: list[tuple[str, list[bytes]]], window: int):
                 ("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))),
                 ("items", pa.list_(pa.string()))]))
 
-    return passages
+    # Else a filter on the result would search every text a second time.
+    return passages.asNondeterministic()
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text",
@@ -197,27 +201,11 @@ def _joined(spans: Column) -> Column:
         .otherwise(F.concat(out, F.array(s))))
 
 
-@F.arrow_udf(T.StringType())
-def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The texts without the words of the spans; what stood between the cut words goes with them."""
-    out = []
-    for value, cut in zip(texts, spans):
-        text, cut = value.as_py(), cut.as_py()
-        if text and cut:
-            data = text.encode()
-            low = data.translate(WORD_BYTES)
-            ends, at = [], 0
-            for word in low.split():
-                first = low.index(word, at)
-                at = first + len(word)
-                ends.append((first, at))
-            kept, at = [], 0
-            for span in cut:
-                kept.append(data[at:ends[span["first"]][0]])
-                at = ends[span["end"] - 1][1]
-            text = b"".join([*kept, data[at:]]).decode()
-        out.append(text)
-    return pa.array(out, pa.string())
+def cut_spans(text: Column, spans: Column) -> Column:
+    """The text without the words of the spans, each cut with what stands between it and the word before."""
+    words_apart = F.regexp_extract_all(text, F.lit(f"[{BETWEEN}]*[^{BETWEEN}]+"), F.lit(0))
+    kept = F.filter(words_apart, lambda _, at: ~F.exists(spans, lambda s: (at >= s["first"]) & (at < s["end"])))
+    return F.concat(F.array_join(kept, ""), F.regexp_extract(text, f"[{BETWEEN}]*$", 0))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, most_covered: float = 0.5,

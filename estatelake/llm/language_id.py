@@ -24,10 +24,10 @@ from estatelake.llm.sampling import sample_rows
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 # Documents that the model learns from, for each language.
-DOCS_PER_LANGUAGE = 400
+DOCS_PER_LANGUAGE = 200
 # Words that a task remembers with their scores.
-REMEMBERED = 200_000
-DOCS_AT_ONCE = 500
+REMEMBERED = 100_000
+DOCS_AT_ONCE = 200
 
 PREDICTION = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
 _COUNTS = "lang string, word binary, n long"

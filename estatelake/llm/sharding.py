@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET_BYTES = 16 * 1024 * 1024
+BUCKET_BYTES = 8 * 1024 * 1024
 # The table of buckets is broadcast up to so many rows of three numbers.
 BROADCAST_BUCKETS = 500_000
 
