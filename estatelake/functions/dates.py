@@ -15,6 +15,11 @@ def _try_date(text: Column, fmt: str) -> Column:
     return F.try_to_timestamp(text, F.lit(fmt)).cast("date")
 
 
+def _few(digits: Column) -> Column:
+    """A count of up to five digits; null for a longer run of digits, which no date is away from today."""
+    return F.when(F.length(digits) <= 5, digits.try_cast("int"))
+
+
 def posted_on(text: Column, as_of: Column) -> Column:
     """Calendar date of a posted-date text, relative to the date as_of."""
     t = F.lower(text)
@@ -25,8 +30,8 @@ def posted_on(text: Column, as_of: Column) -> Column:
         F.when(t.isNull(), F.lit(None).cast("date"))
         .when(t.contains(TODAY), as_of)
         .when(t.contains(YESTERDAY), F.date_sub(as_of, 1))
-        .when(n_days != "", F.date_sub(as_of, n_days.cast("int")))
-        .when(n_weeks != "", F.date_sub(as_of, n_weeks.cast("int") * 7))
+        .when(n_days != "", F.date_sub(as_of, _few(n_days)))
+        .when(n_weeks != "", F.date_sub(as_of, _few(n_weeks) * 7))
         .otherwise(absolute)
     )
 

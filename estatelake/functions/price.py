@@ -67,15 +67,34 @@ def parse_price(text: Column, profile: Column) -> Column:
     )
 
 
+def read_price(text: Column, profile: Column) -> Column:
+    """As ``parse_price``, but with the amount that the text really means.
+
+    Numbers before tỷ, triệu and nghìn add up, and one '.' or ',' in them is
+    the decimal point: "4,67 tỷ" is 4.67 billion. Without such a word the marks
+    separate thousands.
+    """
+    parsed = parse_price(text, profile)
+    t = F.lower(text)
+    parts = [(F.regexp_extract(t, f"([0-9]+(?:[.,][0-9]+)?)\\s*{word}", 1), scale)
+             for word, scale in ((TY, 1e9), (TRIEU, 1e6), (NGHIN, 1e3))]
+    scaled = sum((F.coalesce(F.replace(n, F.lit(","), F.lit(".")).try_cast("double") * scale, F.lit(0.0)) for n, scale in parts),
+                 F.lit(0.0))
+    plain = F.regexp_replace(F.regexp_extract(t, "[0-9][0-9.,]*", 0), "[.,]", "").try_cast("double")
+    vnd = F.when(F.concat(*[n for n, _ in parts]) != "", scaled).otherwise(plain)
+    amount = F.when(parsed["amount"] == 0, F.lit(0.0)).otherwise(vnd / vnd_factor(profile))
+    return F.struct(amount.alias("amount"), *[parsed[c].alias(c) for c in ("currency", "unit", "period")])
+
+
 def vnd_factor(profile: Column) -> Column:
     """Multiplier from a stored amount to VND: 1e6 for profile 'million'."""
     return F.when(profile == "million", F.lit(1e6)).otherwise(F.lit(1.0))
 
 
 def amount_vnd(amount: Column, profile: Column) -> Column:
-    """Whole VND, rounded half up; null for a null or 0 amount."""
+    """Whole VND, rounded half up; null for a null or 0 amount and for one of more than 20 digits."""
     v = F.round(amount * vnd_factor(profile), 0)
-    return F.when(amount.isNotNull() & (amount != 0), v.cast("decimal(20,0)"))
+    return F.when(amount.isNotNull() & (amount != 0), v.try_cast("decimal(20,0)"))
 
 
 def price_label(amount: Column, period: Column, profile: Column) -> Column:

@@ -17,6 +17,9 @@ from estatelake.session import run_dir
 from estatelake.sources import tables
 
 
+DETAILS = ("description", "contact_info", "coordinates", "media", "features")
+
+
 def _tail_parts(text_col: Column):
     parts = F.transform(F.split(text_col, ","), lambda p: F.trim(p))
     n = F.size(parts)
@@ -38,7 +41,7 @@ def union_sources(spark: SparkSession, base: str) -> DataFrame:
     _, district, city = _tail_parts(F.col("location_text"))
     return cards.select(
         "page_id", "card_no", "run_id", "source", "source_id", "url", "title", "price_text", "is_vip", "is_verified",
-        price.parse_price(F.col("price_text"), F.col("price_profile")).alias("price"),
+        price.read_price(F.col("price_text"), F.col("price_profile")).alias("price"),
         F.when(structured, district).alias("district"),
         F.when(structured, city).alias("city"),
         F.when(~structured, F.col("location_text")).alias("location_text"),
@@ -60,6 +63,16 @@ def _detail_fields(details: DataFrame) -> DataFrame:
     )
 
 
+def _detail_records(spark: SparkSession, base: str) -> DataFrame:
+    """Description, contact, coordinates, media and features of every detail page."""
+    out = P.page_descriptions(spark, base).select("page_id", "description")
+    for name, job in (("contact_info", P.page_contacts), ("coordinates", P.page_coordinates),
+                      ("media", P.page_media), ("features", P.page_features)):
+        fields = job(spark, base)
+        out = out.join(fields.select("page_id", F.struct(*[c for c in fields.columns if c != "page_id"]).alias(name)), "page_id", "left")
+    return out.withColumnRenamed("page_id", "detail_page_id")
+
+
 def merged_listings(spark: SparkSession, base: str) -> DataFrame:
     """Cards merged with their best detail page; a detail value wins only when present."""
     pages, portals = tables.crawl_pages(spark, base), lookup_side(tables.portal_config(spark, base))
@@ -85,21 +98,25 @@ def merged_listings(spark: SparkSession, base: str) -> DataFrame:
 
 def enrich_listings_coalesce(spark: SparkSession, base: str) -> DataFrame:
     """Card and detail merged field by field, keeping card places a plain override loses."""
-    return merged_listings(spark, base)
+    return merged_listings(spark, base).join(_detail_records(spark, base), "detail_page_id", "left")
 
 
 def crawl_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Crawl job body: valid cards, cleaned, enriched, as topic messages."""
-    merged = merged_listings(spark, base)
+    """Crawl job body: valid cards, cleaned, enriched, as topic messages, one for each listing.
+
+    A listing on several pages is sent once, from its first card. Cards
+    without an id are told apart by their URL.
+    """
+    merged = enrich_listings_coalesce(spark, base)
     profiles = lookup_side(tables.portal_config(spark, base).select("source", "price_profile"))
     valid = merged.filter((F.col("title") != "") & is_valid_url(F.col("url"))).join(profiles, "source", "left")
     record = F.struct(
         "source", "source_id", "url",
         text.strip_specials(F.col("title")).alias("title"),
-        F.struct(price.parse_price(F.col("price_text"), F.col("price_profile")).alias("p"),
+        F.struct(price.read_price(F.col("price_text"), F.col("price_profile")).alias("p"),
                  F.col("price_text").alias("original_text")).alias("_price"),
         F.struct("address", "district", "city").alias("location"),
-        "is_vip", "is_verified", "crawled_at",
+        "is_vip", "is_verified", "crawled_at", *DETAILS,
     )
     shaped = valid.select("page_id", "card_no", "source", "source_id", record.alias("r")).select(
         "page_id", "card_no", "source", "source_id",
@@ -107,10 +124,13 @@ def crawl_messages(spark: SparkSession, base: str) -> DataFrame:
             "r.source", "r.source_id", "r.url", "r.title",
             F.struct("r._price.p.amount", "r._price.p.currency", "r._price.p.unit", "r._price.p.period",
                      "r._price.original_text").alias("price"),
-            "r.location", "r.is_vip", "r.is_verified", "r.crawled_at",
+            "r.location", "r.is_vip", "r.is_verified", "r.crawled_at", *[f"r.{c}" for c in DETAILS],
         ).alias("rec"),
     )
-    return shaped.select(
+    listing = F.coalesce(F.when(F.col("source_id") != "", F.col("source_id")), F.col("rec.url"))
+    first = shaped.groupBy("source", listing.alias("listing")).agg(
+        F.min_by(F.struct("page_id", "card_no", "source_id", "rec"), F.struct("page_id", "card_no")).alias("first"))
+    return first.select("source", "first.*").select(
         "page_id", "card_no", "source", "source_id",
         F.when(F.coalesce(F.col("source_id"), F.lit("")) != "", F.col("source_id")).alias("msg_key"),
         F.to_json("rec", JSON_OPTIONS).alias("msg_value"),
@@ -122,7 +142,7 @@ def crawl_to_topic(spark: SparkSession, base: str) -> DataFrame:
     msgs = crawl_messages(spark, base)
     out = run_dir(spark, "crawl_topic")
     msgs.write.mode("overwrite").partitionBy("source").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(msgs.schema).parquet(out)
 
 
 def source_funnel_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -42,7 +42,7 @@ def export_listings_csv(spark: SparkSession, base: str) -> DataFrame:
     """Write current listings as CSV with a header into a dated folder."""
     rows = csv_rows(current_rows(spark, base))
     out = dated_folder(run_dir(spark, "export_csv"))
-    (rows.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    (rows.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option("escape", '"')
      .option("timestampFormat", JSON_OPTIONS["timestampFormat"]).csv(out))
     return rows.select("snapshot_id", "source", "source_id", "title", "price_amount", "price_currency",
                        "location_district", "location_city", "location_coordinates", "media_images")

@@ -82,6 +82,7 @@ def bronze_to_silver(spark: SparkSession, base: str) -> DataFrame:
     silver, quarantine = silver_split(current_listings(spark, base, SILVER_COLUMNS))
     out = run_dir(spark, "silver")
     write_silver(silver, quarantine, out)
-    return spark.read.parquet(f"{out}/silver").select(
+    # With its schema given, a source named by digits stays text.
+    return spark.read.schema(silver.schema).parquet(f"{out}/silver").select(
         "source", "source_id", "snapshot_id", "title_clean", "amount_vnd", "city", "district", "area", "crawled_at"
     )

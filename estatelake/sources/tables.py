@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estatelake.session import apply_job_conf
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -28,7 +30,12 @@ def as_utc_timestamps(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One stored table by name, timestamps as UTC instants."""
+    """One stored table by name, timestamps as UTC instants.
+
+    Every job starts here, so the settings that jobs rely on are made here:
+    days begin at midnight UTC whatever the session's zone was.
+    """
+    apply_job_conf(spark)
     return as_utc_timestamps(spark.read.parquet(table_path(base, name)))
 
 

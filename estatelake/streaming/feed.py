@@ -19,6 +19,10 @@ from estatelake.sources.fs import glob_matches, path_exists
 from estatelake.streaming.common import complete_table, run_to_end, use_rocksdb_state
 
 
+# Given when reading, since folder names such as source=007 would else be taken for numbers.
+BRONZE_SCHEMA = "source_id string, kafka_offset long, title string, document string, source string"
+
+
 def bronze_batch_writer(spark: SparkSession, out: str):
     """foreachBatch body: dead letters out, first message per new key into bronze.
 
@@ -42,7 +46,7 @@ def bronze_batch_writer(spark: SparkSession, out: str):
                 "source", "source_id", "kafka_offset", "title", F.col("msg_value").alias("document")
             )
             if path_exists(spark, bronze):
-                stored = spark.read.parquet(bronze).select("source", "source_id")
+                stored = spark.read.schema(BRONZE_SCHEMA).parquet(bronze).select("source", "source_id")
                 first = first.join(stored, ["source", "source_id"], "left_anti")
             first.write.mode("append").partitionBy("source").parquet(bronze)
         finally:
@@ -61,7 +65,7 @@ def topic_to_bronze(spark: SparkSession, base: str) -> DataFrame:
     """Consume the stored feed as a stream into bronze; return the bronze table."""
     out = run_dir(spark, "topic_to_bronze")
     run_topic_to_bronze(spark, streams.parquet_stream(spark, tables.table_path(base, "listing_feed"), streams.FEED_SCHEMA), out)
-    return spark.read.parquet(f"{out}/bronze").select("source", "source_id", "kafka_offset", "title", "document")
+    return spark.read.schema(BRONZE_SCHEMA).parquet(f"{out}/bronze").select("source", "source_id", "kafka_offset", "title", "document")
 
 
 def run_source_counts(spark: SparkSession, feed: DataFrame, out: str, available_now: bool = True):

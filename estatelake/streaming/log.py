@@ -15,6 +15,8 @@ from estatelake.sources import streams, tables
 from estatelake.streaming.common import complete_table, run_to_end, use_rocksdb_state
 
 ALERT_RATE = 0.2
+# A window joins requests up to its gap apart, but 30 minutes already part two sessions.
+SESSION_GAP = "1799999999 microseconds"
 
 
 def _log_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -53,10 +55,10 @@ def run_crawl_sessions(spark: SparkSession, log: DataFrame, out: str, available_
     """Sessions per domain: a gap of 30 minutes or more starts a new one."""
     use_rocksdb_state(spark)
     sessions = log.dropDuplicates(["req_id"]).groupBy(
-        "domain", F.session_window("requested_at", "30 minutes").alias("s")
+        "domain", F.session_window("requested_at", SESSION_GAP).alias("s")
     ).agg(F.count(F.lit(1)).alias("requests"), F.count_if(_failed()).alias("failures"))
     shaped = sessions.select(
-        "domain", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "requests", "failures"
+        "domain", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "requests", "failures"
     )
     return run_to_end(shaped.writeStream.outputMode("complete").foreachBatch(complete_table(f"{out}/sessions")),
                       f"{out}/_checkpoint", available_now)

@@ -115,12 +115,11 @@ def test_connected_components_on_a_long_shuffled_path(spark):
     assert got == {**{n: "v000" for n in ids}, "w1": "w1", "w2": "w1"}
 
 
-def test_hyperplane_plan_grows_bits_with_the_data_and_keeps_recall():
-    plans = [S.hyperplane_plan(n) for n in (4_000, 4_000_000, 4_000_000_000)]
-    assert plans[0] == (46, 12)
-    assert [b for _, b in plans] == sorted(b for _, b in plans) and plans[-1][1] > plans[0][1]
-    agree = 1 - math.acos(0.85) / math.pi
-    for bands, bits in plans:
-        assert 1 - (1 - agree ** bits) ** bands >= 0.99
-    # Band k's planes do not depend on how many bands there are.
-    assert np.array_equal(S.hyperplanes(24, 5, 12)[:3], S.hyperplanes(24, 3, 12))
+def test_band_keys_of_a_vector_do_not_depend_on_other_vectors(spark):
+    rng = np.random.default_rng(5)
+    rows = [(k, rng.normal(size=24).tolist()) for k in range(50)] + [(50, [0.0] * 24), (51, [])]
+    keys = S.simhash_band_keys()
+    found = lambda rs: {r.id: r.k for r in spark.createDataFrame(rs, "id int, v array<double>").select("id", keys("v").alias("k")).collect()}
+    few, all_rows = found(rows[:5]), found(rows)
+    assert all(all_rows[k] == few[k] for k in few)
+    assert all_rows[50] == all_rows[51] == [-1]

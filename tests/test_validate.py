@@ -12,18 +12,18 @@ def errors_of(spark, records):
     return [r.e for r in out]
 
 
-def test_validator_accepts_full_record(spark):
-    record = {"source": "raovat321", "source_id": "123", "url": "https://example.com/property/123",
-              "title": "Test", "price": {"amount": 1500000000, "currency": "VND", "unit": "total"},
-              "location": {"address": "Test Address", "district": "District 1", "city": "HCMC"},
-              "crawled_at": "2024-01-01T00:00:00"}
+def test_a_complete_listing_has_no_errors(spark):
+    # Made-up listing of a portal in the tables.
+    record = {"source": "nhaphoviet", "source_id": "70021", "url": "https://nhaphoviet.test/can-ho-70021.html",
+              "title": "Căn hộ hai phòng ngủ gần chợ", "price": {"amount": 3.2e9, "currency": "VND", "unit": "billion"},
+              "location": "Phường 5, Quận 3, TP.HCM", "crawled_at": "2024-06-03T08:15:00Z"}
     assert errors_of(spark, [json.dumps(record)]) == [[]]
 
 
-def test_validator_rejects_broken_record(spark):
-    record = {"source": "raovat321", "url": "not_a_valid_url", "price": "invalid_price"}
-    errs = errors_of(spark, [json.dumps(record)])[0]
-    assert errs == ["Missing required fields", "Invalid URL format", "Missing required price fields"]
+def test_absent_fields_and_wrong_types_are_all_named(spark):
+    record = {"source": "canhoso", "title": "Nhà", "url": "canhoso.test/5", "price": 12}
+    assert errors_of(spark, [json.dumps(record)])[0] == [
+        "Missing required fields", "Invalid URL format", "Missing required price fields"]
 
 
 def test_error_order_and_types(spark):
@@ -60,12 +60,15 @@ def test_gate_and_dead_letter_reasons(spark):
         (6, json.dumps({"source": "a", "source_id": "", "title": "t"})),
         (7, json.dumps({"source_id": "9", "title": "t"})),
         (8, json.dumps({"source": "a", "source_id": "1", "title": "later copy"})),
+        (9, json.dumps({"source": "a", "source_id": "2", "title": "t"}) + " junk"),
+        (10, '{"source": "a", "source_id": "3", "title": "t"} {}'),
+        (11, '{"source": "a", "source_id": "4", "title": "first", "title": "again"}'),
     ]
     df = spark.createDataFrame(msgs, "kafka_offset long, msg_value string")
     decoded = gate.decode(df)
     reasons = {r.kafka_offset: r.reason for r in decoded.select(
         "kafka_offset", gate.dead_letter_reason(decoded).alias("reason")).collect()}
     assert reasons == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed",
-                       5: "malformed", 6: "missing_field", 7: "missing_field", 8: None}
+                       5: "malformed", 6: "missing_field", 7: "missing_field", 8: None, 9: "malformed", 10: "malformed", 11: None}
     first = gate.first_per_key(decoded.filter("gated")).collect()
-    assert [(r.source, r.source_id, r.kafka_offset, r.messages) for r in first] == [("a", "1", 0, 2)]
+    assert sorted((r.source, r.source_id, r.kafka_offset, r.messages) for r in first) == [("a", "1", 0, 2), ("a", "4", 11, 1)]
