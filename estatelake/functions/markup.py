@@ -33,10 +33,22 @@ def all_matches(text: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
 
+# Elements of one name are followed so deep inside each other.
+NESTING = 4
+
+
+def _balanced(depth: int) -> str:
+    """Pattern of markup in which every element named like group 1 is closed."""
+    other = "<(?!/?\\1\\b)"
+    inside = f"|<\\1\\b[^>]*+>{_balanced(depth - 1)}</\\1>" if depth else ""
+    return f"[^<]*+(?:(?:{other}{inside})[^<]*+)*+"
+
+
 def element_inner(html: Column, cls: str) -> Column:
     """Inner markup of the first element whose class attribute is cls ('' when absent)."""
-    pat = f"(?s)<([a-zA-Z][a-zA-Z0-9]*)\\b[^>]*\\sclass=\"{cls}\"[^>]*>(.*?)</\\1>"
-    return F.coalesce(first_match(html, pat, 2), F.lit(""))
+    start = f"(?s)<([a-zA-Z][a-zA-Z0-9]*)\\b[^>]*\\sclass=\"{cls}\"[^>]*>"
+    # Where tags are not closed in order, the element ends at the first closing tag of its name.
+    return F.coalesce(first_match(html, f"{start}({_balanced(NESTING)})</\\1>", 2), first_match(html, start + "(.*?)</\\1>", 2), F.lit(""))
 
 
 def strip_tags(col: Column) -> Column:

@@ -36,7 +36,7 @@ def union_sources(spark: SparkSession, base: str) -> DataFrame:
     profile arrive by a join, not by one scan per portal.
     """
     shapes = lookup_side(tables.portal_config(spark, base).select("source", "location_shape", "price_profile"))
-    cards = P.pages_to_listings(spark, base).join(shapes, "source", "left")
+    cards = P.cards(tables.crawl_pages(spark, base), lookup_side(tables.portal_config(spark, base))).join(shapes, "source", "left")
     structured = F.coalesce(F.col("location_shape") == "struct", F.lit(False))
     _, district, city = _tail_parts(F.col("location_text"))
     return cards.select(

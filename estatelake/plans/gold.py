@@ -53,22 +53,12 @@ def dim_time(spark: SparkSession, base: str) -> DataFrame:
 
 def fact_frame(current: DataFrame) -> DataFrame:
     """Fact rows (one per silver listing) with the month used by the metrics."""
-    silver, _ = silver_split(current)
-    extra = current.select(
-        "source", "source_id", "property_type", "c_ward",
-        (F.coalesce(F.col("price.period") == "monthly", F.lit(False))
-         | F.coalesce(F.array_contains(F.col("categories"), "Cho thuê"), F.lit(False))).alias("is_rent"),
-    )
-    fact = silver.join(extra, ["source", "source_id"], "inner")
-    dims = dim_location_frame(current).select(
-        "location_key", F.col("city").alias("d_city"), F.col("district").alias("d_district"), F.col("ward").alias("d_ward")
-    )
-    keyed = fact.join(
-        dims,
-        F.col("city").eqNullSafe(F.col("d_city")) & F.col("district").eqNullSafe(F.col("d_district"))
-        & F.col("c_ward").eqNullSafe(F.col("d_ward")) & F.col("city").isNotNull(),
-        "left",
-    )
+    rent = (F.coalesce(F.col("price.period") == "monthly", F.lit(False))
+            | F.coalesce(F.array_contains(F.col("categories"), "Cho thuê"), F.lit(False)))
+    fact, _ = silver_split(current, [F.col("property_type"), F.col("c_ward"), rent.alias("is_rent")])
+    # The location dimension holds every place of the current listings under this same key.
+    keyed = fact.withColumn("location_key", F.when(
+        F.col("city").isNotNull(), location_key(F.col("city"), F.col("district"), F.col("c_ward"))))
     return keyed.select(
         "source", "source_id",
         dates.date_key(F.to_date("crawled_at")).alias("date_key"),

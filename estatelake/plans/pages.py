@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from estatelake.functions import markup as M
 from estatelake.functions.text import collapse_ws, nfc
 from estatelake.operators.joins import lookup_side
+from estatelake.session import run_dir
 from estatelake.sources import tables
 
 PAGE_COLS = ["page_id", "run_id", "source", "kind", "page_no", "url", "fetched_at", "http_status"]
@@ -116,8 +117,10 @@ def cards(pages: DataFrame, portals: DataFrame) -> DataFrame:
 
 
 def pages_to_listings(spark: SparkSession, base: str) -> DataFrame:
-    """Listing cards of crawlable pages as listing rows."""
-    return cards(tables.crawl_pages(spark, base), _portals(spark, base))
+    """Listing cards of crawlable pages, written as the listing table and read back."""
+    rows, out = cards(tables.crawl_pages(spark, base), _portals(spark, base)), run_dir(spark, "listing_table")
+    write_listing_table(rows, out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def card_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -166,11 +169,16 @@ def enriched(pages: DataFrame, portals: DataFrame) -> DataFrame:
 
 
 def enrich_listings(spark: SparkSession, base: str) -> DataFrame:
-    """Cards with their detail page; the detail title overrides the card title."""
+    """Cards with their detail page, landed as topic messages; the detail title overrides the card title."""
     joined = enriched(tables.crawl_pages(spark, base), _portals(spark, base))
-    return joined.select(
+    rows = joined.select(
         "page_id", "card_no", "source", "source_id", "url", "detail_page_id", F.col("detail_title").alias("title")
     )
+    key = F.when(F.col("source_id") != "", F.col("source_id"))
+    messages = rows.select("*", key.alias("msg_key"), F.to_json(F.struct(*rows.columns)).alias("msg_value"))
+    out = run_dir(spark, "enriched_topic")
+    messages.write.parquet(out)
+    return spark.read.parquet(out).select(rows.columns)
 
 
 def unenriched_listings(spark: SparkSession, base: str) -> DataFrame:

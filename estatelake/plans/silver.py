@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.functions import price, text
@@ -45,8 +45,8 @@ def current_listings(spark: SparkSession, base: str, columns: list[str] | None =
     })
 
 
-def silver_split(current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(silver rows, quarantined rows with a reason) from current listings."""
+def silver_split(current: DataFrame, extra: list[Column] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(silver rows, quarantined rows with a reason) from current listings; ``extra`` columns join the silver rows."""
     url_ok = is_valid_url(F.col("url"))
     reason = F.when(F.col("url").isNull(), "missing_url").when(~url_ok, "invalid_url")
     marked = current.withColumn("_reason", reason)
@@ -57,7 +57,7 @@ def silver_split(current: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("c_city").alias("city"),
         F.col("c_district").alias("district"),
         F.col("features.area").alias("area"),
-        "crawled_at",
+        "crawled_at", *(extra or []),
     )
     quarantine = marked.filter(F.col("_reason").isNotNull()).select(
         "source", "source_id", "snapshot_id", "url", F.col("_reason").alias("reason")
