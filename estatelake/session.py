@@ -16,6 +16,8 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows hold whole pages and documents: short batches keep Python workers and their buffers small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # JSON objects with a repeated key keep the last value, as JSON readers do.
     "spark.sql.variant.allowDuplicateKeys": "true",
