@@ -25,7 +25,7 @@ from estatelake.llm.arrays import TOKEN_BYTES, buffers, hashed_words, mixed, sli
 from estatelake.session import run_dir
 
 DEPTH, NEAR = 4, 2
-BLOCK_BYTES = 48_000_000
+BLOCK_BYTES = 20_000_000
 RUNS, TOKENS = 0, 1
 _LOG2 = np.log(2)
 
