@@ -20,35 +20,47 @@ from estatelake.streaming.common import complete_table, run_to_end, use_rocksdb_
 
 
 # Given when reading, since folder names such as source=007 would else be taken for numbers.
-BRONZE_SCHEMA = "source_id string, kafka_offset long, title string, document string, source string"
+BRONZE_SCHEMA = "source_id string, kafka_offset long, title string, document string, source string, batch_id long"
+KEYS_SCHEMA = "source string, source_id string, bucket int, batch_id long"
+# Hash buckets of a table's keys, fixed for the life of the table.
+KEY_BUCKETS = 64
 
 
-def bronze_batch_writer(spark: SparkSession, out: str):
+def key_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("source", "source_id"), F.lit(buckets)).cast("int")
+
+
+def bronze_batch_writer(spark: SparkSession, out: str, buckets: int = KEY_BUCKETS):
     """foreachBatch body: dead letters out, first message per new key into bronze.
 
-    Keys stored by earlier batches are skipped by an anti join with the
-    bronze table. A replay of a batch whose write had already committed
-    finds its keys stored and adds nothing; dead letters of a batch go to
-    their own batch folder, overwritten on replay.
+    Stored keys are kept in a narrow table of their own, in hash buckets. A
+    batch reads the buckets its keys fall in and skips the keys that earlier
+    batches stored; it never reads bronze. All outputs lie in folders of the
+    batch. A replay looks at earlier batches only, so it comes to the same rows
+    and overwrites what a first attempt left.
     """
-    bronze, dead = f"{out}/bronze", f"{out}/dead_letters"
+    shared_dir(spark)
+    bronze, keys, dead = f"{out}/bronze", f"{out}/keys", f"{out}/dead_letters"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        def put(rows: DataFrame, folder: str, by: str) -> None:
+            (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(by, "batch_id").parquet(folder))
+
         decoded = gate.decode(batch).persist()
         try:
-            letters = decoded.filter(~F.col("gated")).select(
-                "kafka_offset", gate.dead_letter_reason(decoded).alias("reason"), "msg_value",
-                F.lit(batch_id).alias("batch_id"),
-            )
-            (letters.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("reason", "batch_id").parquet(dead))
+            put(decoded.filter(~F.col("gated")).select(
+                "kafka_offset", gate.dead_letter_reason(decoded).alias("reason"), "msg_value"), dead, "reason")
             first = gate.first_per_key(decoded.filter("gated")).select(
-                "source", "source_id", "kafka_offset", "title", F.col("msg_value").alias("document")
-            )
-            if path_exists(spark, bronze):
-                stored = spark.read.schema(BRONZE_SCHEMA).parquet(bronze).select("source", "source_id")
-                first = first.join(stored, ["source", "source_id"], "left_anti")
-            first.write.mode("append").partitionBy("source").parquet(bronze)
+                "source", "source_id", "kafka_offset", "title", F.col("msg_value").alias("document"), key_bucket(buckets).alias("bucket"))
+            if path_exists(spark, keys):
+                # At most `buckets` small numbers reach the driver.
+                touched = [r["bucket"] for r in first.select("bucket").distinct().collect()]
+                stored = spark.read.schema(KEYS_SCHEMA).parquet(keys).filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
+                first = first.join(stored.select("source", "source_id"), ["source", "source_id"], "left_anti")
+            first = first.checkpoint()
+            put(first.drop("bucket"), bronze, "source")
+            put(first.select("source", "source_id", "bucket"), keys, "bucket")
         finally:
             decoded.unpersist()
 
@@ -102,16 +114,7 @@ def feed_source_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     return source_counts_table(spark, out)
 
 
-# Hash buckets of the current-listing table. A micro-batch rewrites only the
-# buckets its keys fall in; the count is fixed for the life of a table.
-UPSERT_BUCKETS = 64
-
-
-def key_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("source", "source_id"), F.lit(buckets)).cast("int")
-
-
-def upsert_batch_writer(spark: SparkSession, table: str, buckets: int = UPSERT_BUCKETS):
+def upsert_batch_writer(spark: SparkSession, table: str, buckets: int = KEY_BUCKETS):
     """foreachBatch body of the current-listing merge.
 
     The table is partitioned by a hash bucket of the key. The batch is

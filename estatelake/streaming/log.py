@@ -1,8 +1,9 @@
 """Streaming jobs over the crawler's request log.
 
-Copies of a log line share the req_id; each query drops them with keyed
-state before it counts. State lives in the checkpoint, so a restart
-resumes the counts instead of starting over.
+Copies of a log line share the req_id and the time of the request, so a batch
+finds earlier copies among the stored lines of its own days. The clean log and
+the hourly rates need no other state. Sessions can reach over any number of
+days; they drop copies by keyed state, which lives in the checkpoint.
 """
 
 from __future__ import annotations
@@ -10,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.session import run_dir
+from estatelake.session import run_dir, shared_dir
 from estatelake.sources import streams, tables
+from estatelake.sources.fs import path_exists
 from estatelake.streaming.common import complete_table, run_to_end, use_rocksdb_state
 
 ALERT_RATE = 0.2
+LINE_COLUMNS = "req_id long, source string, requested_at timestamp, outcome string"
+RATES_SCHEMA = ("source string, window_start timestamp, requests long, failures long, error_rate double, "
+                "alert boolean, day int")
 # A window joins requests up to its gap apart, but 30 minutes already part two sessions.
 SESSION_GAP = "1799999999 microseconds"
 
@@ -27,28 +32,49 @@ def _failed():
     return F.col("outcome") != "success"
 
 
+def store_new_lines(batch: DataFrame, batch_id: int, table: str) -> list[int]:
+    """Add the lines that no earlier batch stored; return the days of the batch, in UTC days since 1970.
+
+    A replay looks at earlier batches only and overwrites its own folders.
+    Lines without a time are kept under day -1.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.expr("cast(floor(unix_micros(requested_at) / 86400000000) as int)"), F.lit(-1))
+    lines = batch.dropDuplicates(["req_id"]).withColumn("day", day).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    days = [r["day"] for r in lines.select("day").distinct().collect()]
+    if path_exists(spark, table):
+        stored = spark.read.schema(lines.schema).parquet(table).filter(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+        known = stored.select(F.col("req_id").alias("known"))
+        lines = lines.join(known, F.col("req_id").eqNullSafe(F.col("known")), "left_anti").checkpoint()
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(table)
+    return days
+
+
 def run_windowed_error_rate(spark: SparkSession, log: DataFrame, out: str, available_now: bool = True):
-    """Hourly error rate per source; alert rows written beside the rates."""
-    use_rocksdb_state(spark)
-    counts = log.dropDuplicates(["req_id"]).groupBy(
-        "source", F.window("requested_at", "1 hour").alias("w")
-    ).agg(F.count(F.lit(1)).alias("requests"), F.count_if(_failed()).alias("failures"))
-    rates = counts.select(
-        "source", F.col("w.start").alias("window_start"), "requests", "failures",
-        (F.col("failures") / F.col("requests")).alias("error_rate"),
-    ).withColumn("alert", F.col("error_rate") > ALERT_RATE)
+    """Hourly error rate per source. Each batch works out the days it touches anew and emits their alerts."""
+    shared_dir(spark)
+    lines = log.select("req_id", "source", "requested_at", "outcome")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/rates")
-        batch.filter("alert").write.mode("overwrite").parquet(f"{out}/alerts")
+        days = store_new_lines(batch, batch_id, f"{out}/lines")
+        if not days:
+            return
+        stored = spark.read.schema(f"{LINE_COLUMNS}, day int, batch_id long").parquet(f"{out}/lines").filter(F.col("day").isin(days))
+        rates = stored.groupBy("day", "source", F.window("requested_at", "1 hour").alias("w")).agg(
+            F.count(F.lit(1)).alias("requests"), F.count_if(_failed()).alias("failures")
+        ).select("source", F.col("w.start").alias("window_start"), "requests", "failures",
+                 (F.col("failures") / F.col("requests")).alias("error_rate"), "day"
+                 ).withColumn("alert", F.col("error_rate") > ALERT_RATE)
+        rates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/rates")
+        rates.filter("alert").drop("day").write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
 
-    return run_to_end(rates.writeStream.outputMode("complete").foreachBatch(write), f"{out}/_checkpoint", available_now)
+    return run_to_end(lines.writeStream.foreachBatch(write), f"{out}/_checkpoint", available_now)
 
 
 def windowed_error_rate(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "windowed_error_rate")
     run_windowed_error_rate(spark, _log_stream(spark, base), out)
-    return spark.read.parquet(f"{out}/rates")
+    return spark.read.schema(RATES_SCHEMA).parquet(f"{out}/rates").drop("day")
 
 
 def run_crawl_sessions(spark: SparkSession, log: DataFrame, out: str, available_now: bool = True):
@@ -71,14 +97,17 @@ def crawl_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_log_dedup(spark: SparkSession, log: DataFrame, out: str, available_now: bool = True):
-    """Each request once, appended to a parquet table by the exactly-once file sink."""
-    use_rocksdb_state(spark)
-    unique = log.dropDuplicates(["req_id"])
-    writer = unique.writeStream.format("parquet").option("path", f"{out}/log").outputMode("append")
-    return run_to_end(writer, f"{out}/_checkpoint", available_now)
+    """Each request once, in a Parquet table by day."""
+    shared_dir(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store_new_lines(batch, batch_id, f"{out}/log")
+
+    return run_to_end(log.writeStream.foreachBatch(write), f"{out}/_checkpoint", available_now)
 
 
 def log_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "log_dedup")
-    run_log_dedup(spark, _log_stream(spark, base), out)
-    return spark.read.parquet(f"{out}/log")
+    log = _log_stream(spark, base)
+    run_log_dedup(spark, log, out)
+    return spark.read.schema(log.schema).parquet(f"{out}/log").select(log.columns)

@@ -104,3 +104,19 @@ def test_log_streams_equal_batch(spark, small):
         spark, os.path.join(small, "crawl_log.parquet"), streams.LOG_SCHEMA), out + "/w")
     rates = spark.read.parquet(out + "/w/rates")
     assert rates.agg(F.sum("requests")).first()[0] == distinct
+
+
+def test_log_copies_in_later_batches_and_replays_add_nothing(spark):
+    out = tempfile.mkdtemp(prefix="log-batches-")
+    line = lambda k, hours: (k, 1, "a", "a.test", "u", T0 + dt.timedelta(hours=hours), 5, 200, "success", 1, None)
+    batches = [[line(1, 0), line(1, 0), line(2, 30)], [line(1, 0), line(3, 1)], [line(2, 30)]]
+    frames = [spark.createDataFrame(b, streams.LOG_SCHEMA) for b in batches]
+    for batch_id in (0, 1, 1, 2):
+        log_stream.store_new_lines(frames[batch_id], batch_id, out + "/log")
+    assert sorted(r["req_id"] for r in spark.read.parquet(out + "/log").collect()) == [1, 2, 3]
+
+
+def test_bronze_of_a_feed_without_listings_is_empty(spark):
+    root = tempfile.mkdtemp(prefix="feed-empty-")
+    spark.createDataFrame([(3, None, "[1]", "t", 0, T0)], streams.FEED_SCHEMA).write.parquet(root + "/listing_feed.parquet")
+    assert feed_stream.topic_to_bronze(spark, root).count() == 0
