@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.functions import markup as M
-from estatelake.functions import price, text
+from estatelake.functions import dates, price, text
 from estatelake.operators import gate
 from estatelake.operators.joins import lookup_side
 from estatelake.operators.places import with_canonical_places
@@ -178,8 +178,12 @@ def _feature(label_words: list[str]) -> Column:
     return F.try_element_at(F.map_values(hits), F.lit(1))
 
 
-def harmonise(feed: DataFrame, portals: DataFrame) -> DataFrame:
-    """Gated feed messages mapped onto one typed listing row, whatever the portal's shape."""
+def harmonise(feed: DataFrame, portals: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Gated feed messages mapped onto one typed listing row, whatever the portal's shape.
+
+    District and city are canonical, and ``posted_date`` is the day that the
+    posted text names, seen from the day of the crawl.
+    """
     gated = gate.gated_messages(feed, keep_variant=True)
     gated = gated.join(lookup_side(portals.select("source", "price_profile")), "source", "left")
     loc_is_object = F.coalesce(F.schema_of_variant(_v("$.location", "variant")).startswith("OBJECT"), F.lit(False))
@@ -192,7 +196,7 @@ def harmonise(feed: DataFrame, portals: DataFrame) -> DataFrame:
     )
     amount = _v("$.price.amount", "double")
     area = F.coalesce(_v("$.area", "double"), _first_number(_v("$.raw_area")), _first_number(_feature(["diện tích"])))
-    return gated.select(
+    rows = gated.select(
         "kafka_offset", "source", "source_id", _v("$.url").alias("url"), "title",
         _v("$.description").alias("description"),
         F.coalesce(_v("$.basic_info.property_type"), _v("$.metadata.property_type")).alias("property_type"),
@@ -215,21 +219,31 @@ def harmonise(feed: DataFrame, portals: DataFrame) -> DataFrame:
             area.alias("area"),
             F.floor(_first_number(_feature(["phòng ngủ"]))).cast("int").alias("bedrooms"),
             F.floor(_first_number(_feature(["toilet", "phòng tắm"]))).cast("int").alias("bathrooms"),
+            F.floor(_first_number(_feature(["tầng", "lầu"]))).cast("int").alias("floors"),
             _feature(["hướng"]).alias("direction"),
+            _first_number(_feature(["đường", "lộ giới"])).alias("road_width"),
+            _first_number(_feature(["mặt tiền"])).alias("frontage"),
         ).alias("features"),
         F.struct(
             F.coalesce(_v("$.contact_info.name"), _v("$.contact_name")).alias("name"),
             F.coalesce(_v("$.contact_info.phone"), _v("$.contact_phone")).alias("phone"),
             F.coalesce(_v("$.contact_info.email"), _v("$.contact_email")).alias("email"),
         ).alias("contact_info"),
-        F.struct(images.alias("images")).alias("media"),
+        F.struct(images.alias("images"), _v("$.media.videos", "array<string>").alias("videos")).alias("media"),
+        _v("$.categories", "array<string>").alias("categories"),
         _v("$.is_vip", "boolean").alias("is_vip"),
         _v("$.is_verified", "boolean").alias("is_verified"),
         F.coalesce(_v("$.posted_time"), _v("$.basic_info.posted_time"), _v("$.metadata.posted_date")).alias("posted_text"),
         F.try_to_timestamp(_v("$.crawled_at")).alias("crawled_at"),
     )
+    # An ISO time counts by its date.
+    posted = F.regexp_replace("posted_text", "^([0-9]{4}-[0-9]{2}-[0-9]{2})T.*$", "$1")
+    rows = rows.withColumn("posted_date", dates.posted_on(posted, F.to_date("crawled_at")))
+    placed = with_canonical_places(rows, aliases, F.col("location.district"), F.col("location.city"), "_district", "_city")
+    return placed.withColumn("location", F.col("location").withField("district", F.col("_district")).withField(
+        "city", F.col("_city"))).drop("_district", "_city")
 
 
 def harmonise_feed(spark: SparkSession, base: str) -> DataFrame:
     """Every gated feed record as one canonical typed listing row."""
-    return harmonise(tables.feed(spark, base), tables.portal_config(spark, base))
+    return harmonise(tables.feed(spark, base), tables.portal_config(spark, base), tables.place_aliases(spark, base))
