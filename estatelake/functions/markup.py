@@ -33,22 +33,37 @@ def all_matches(text: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
 
-# Elements of one name are followed so deep inside each other.
-NESTING = 4
-
-
-def _balanced(depth: int) -> str:
-    """Pattern of markup in which every element named like group 1 is closed."""
-    other = "<(?!/?\\1\\b)"
-    inside = f"|<\\1\\b[^>]*+>{_balanced(depth - 1)}</\\1>" if depth else ""
-    return f"[^<]*+(?:(?:{other}{inside})[^<]*+)*+"
-
-
 def element_inner(html: Column, cls: str) -> Column:
-    """Inner markup of the first element whose class attribute is cls ('' when absent)."""
+    """Inner markup of the first element whose class attribute is cls ('' when absent).
+
+    Elements of the same name inside it are followed however deep they nest.
+    Where tags are not closed in order, it ends at the first closing tag of its name.
+    """
     start = f"(?s)<([a-zA-Z][a-zA-Z0-9]*)\\b[^>]*\\sclass=\"{cls}\"[^>]*>"
-    # Where tags are not closed in order, the element ends at the first closing tag of its name.
-    return F.coalesce(first_match(html, f"{start}({_balanced(NESTING)})</\\1>", 2), first_match(html, start + "(.*?)</\\1>", 2), F.lit(""))
+    # From the element to the end of the page; an element that is never closed has no content.
+    onwards = F.regexp_extract(F.coalesce(html, F.lit("")), start + "(?=.*?</\\1\\s*>).*+", 0)
+
+    def inner(page: Column) -> Column:
+        tag = F.concat(F.lit("/?"), F.regexp_extract(page, "^<([a-zA-Z0-9]+)", 1), F.lit("(?=[\\s/>])"))
+        # Every tag of that name with what follows it up to the next one.
+        parts = F.regexp_extract_all(page, F.concat(F.lit("<"), tag, F.lit("[^<]*+(?:<(?!"), tag, F.lit(")[^<]*+)*+")), F.lit(0))
+        return F.transform(F.array(parts), _first_element)[0]
+
+    return F.when(onwards == "", "").otherwise(F.transform(F.array(onwards), inner)[0])
+
+
+def _first_element(parts: Column) -> Column:
+    """Content of the element that the first part opens; each part begins with a tag of its name."""
+    def step(seen: Column, part: Column) -> Column:
+        at, closes = seen["at"] + 1, part.startswith("</")
+        depth = seen["depth"] + F.when(closes, -1).otherwise(1)
+        return F.struct(at.alias("at"), depth.alias("depth"),
+                        F.when((seen["end"] == 0) & (depth == 0), at).otherwise(seen["end"]).alias("end"),
+                        F.when((seen["closed"] == 0) & closes, at).otherwise(seen["closed"]).alias("closed"))
+
+    none = F.struct(*[F.lit(0).alias(c) for c in ("at", "depth", "end", "closed")])
+    end = F.aggregate(parts, none, step, lambda seen: F.when(seen["end"] > 0, seen["end"]).otherwise(seen["closed"]))
+    return F.regexp_extract(F.array_join(F.slice(parts, 1, end - 1), ""), "(?s)^<[^>]*>(.*)", 1)
 
 
 def strip_tags(col: Column) -> Column:
