@@ -5,7 +5,8 @@ Few pages say little, so the rate is shrunk: all pages give a beta prior for
 the suffixes, a suffix for its registered domains, a domain for its hosts. How
 strong a prior is follows from how much the rates below it differ beyond
 chance. A host is blocked when even the lower bound of its posterior rate is
-above the limit.
+above the limit. A host without labelled pages has the rate that its domain, else
+its suffix, else all pages let expect.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelake.llm.suffixes import site_of
+
 # Strength of a prior, in pages, where the rates below it can't tell it, and its bounds.
 DEFAULT_STRENGTH, LEAST_STRENGTH, MOST_STRENGTH = 10.0, 1.0, 1000.0
 LEVELS = ("suffix", "domain", "host")
@@ -48,11 +51,11 @@ def _shrunk(rates: DataFrame, level: str, parents: DataFrame | None) -> DataFram
     own = rates.groupBy(*above, level).agg(F.sum("pages").alias("n"), F.sum("bad").alias("k"))
     # The suffixes have no parent: all of them, one row each, form one group.
     total = (lambda c: c) if above else (lambda c: c.over(Window.partitionBy(F.lit(1))))
-    k, n, groups = total(F.sum("k")), total(F.sum("n")), total(F.count("*"))
-    mean = k / n
+    k, n, groups = total(F.sum("k")), total(F.sum("n")), total(F.count(F.when(F.col("n") > 0, 1)))
+    mean = F.try_divide(k, n)
     chance = mean * (1 - mean)
-    spread = total(F.sum(F.col("k") * F.col("k") / F.col("n"))) - k * k / n
-    room = n - total(F.sum(F.col("n") * F.col("n"))) / n
+    spread = total(F.sum(F.try_divide(F.col("k") * F.col("k"), F.col("n")))) - k * mean
+    room = n - F.try_divide(total(F.sum(F.col("n") * F.col("n"))), n)
     between = F.try_divide(spread - (groups - 1) * chance, room * chance)
     strength = F.when(between > 0, F.greatest(F.lit(LEAST_STRENGTH), F.least(F.lit(MOST_STRENGTH), 1 / between - 1)))
     # No more spread than chance gives: the rates are alike, so the prior is as strong as it may be.
@@ -69,15 +72,16 @@ def _shrunk(rates: DataFrame, level: str, parents: DataFrame | None) -> DataFram
 
 
 def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame:
-    """(host, bad) for each labelled page -> host, n_labelled, bad_rate and bad_rate_low of each host.
+    """(host, bad) for each page -> host, n_labelled, bad_rate and bad_rate_low of each host.
 
-    The registered domain is the last two labels of the host, the suffix the
-    last one. Outcomes that are null count for nothing. The lower bound lies
-    so many standard deviations of the posterior below its mean.
+    Outcomes that are null count for nothing; a host that has no other gets
+    what is known of its registered domain, else of its suffix. The lower bound
+    lies so many standard deviations of the posterior below its mean.
     """
-    rates = (outcomes.filter(F.col("bad").isNotNull() & F.col("host").isNotNull())
-             .groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("int")).alias("bad"))
-             .withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)))
+    site = F.udf(site_of, "suffix string, domain string")
+    rates = (outcomes.filter(F.col("host").isNotNull())
+             .groupBy("host").agg(F.count("bad").alias("pages"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad"))
+             .select("*", site("host").alias("site")).select("host", "pages", "bad", "site.*"))
     known = None
     for level in LEVELS:
         known = _shrunk(rates, level, known)
@@ -94,7 +98,7 @@ def judge_urls(pages: DataFrame, bad: Column, rules: dict[str, str], most_bad: f
     ``rules`` maps ``host/path`` to ``allow`` or ``block``. The longest
     fitting rule decides; without one, the host is blocked when
     ``bad_rate_low`` is above ``most_bad``. A null URL or one without ``://``
-    has an empty host and path. Hosts without any labelled page are allowed.
+    has an empty host and path.
     Input columns named as an added one are replaced.
     """
     kept = [c for c in pages.columns if c.lower() not in
