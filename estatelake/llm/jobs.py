@@ -14,8 +14,21 @@ SHARDS = 8
 # A source's share of the mix by its place among the sources, and the whole mix against all words.
 SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES = [5, 2, 1], 1.5, 2.0
 PATH_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+# Trades that live on unwanted pages, and the words that name them in URLs.
+SPAM_TRADES = {
+    "gambling": "bet bets betting blackjack bookie bookies bookmaker bookmakers casino casinos gambling jackpot lotto poker roulette slots wager",
+    "drugs": "cialis levitra oxycodone pill pills steroids tramadol valium viagra xanax",
+    "sex": "camgirl camgirls escort escorts hentai milf nude nudes porn porno sex sexcam xxx",
+    "advertising": "ad ads adserver adservice advert adverts banners clickbait popunder popups tracker trackers",
+    "money": "payday forex quickcash getrich",
+    "forgery": "counterfeit replica replicas knockoff fakeid",
+    "piracy": "crack cracks keygen keygens nulled serialz warez",
+    "fraud": "malware phishing scam scams spyware",
+    "link selling": "backlink backlinks linkfarm spam spammer",
+}
+# Words of so many letters also count inside longer ones, as in bestcasinoonline.
+LONG_WORD = 6
 # Marks that stand in machine-made text: decorated, shouted or tabulated words.
-SPAM_TRADES = "casino|pills|spam"
 DECORATION = r"[*]{3}|%%%|[$]{3}|&&&|###|!!| [|] "
 
 
@@ -53,11 +66,21 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
                         "copies", "source")
 
 
-def page_is_bad(url: Column, html: Column) -> Column:
+def names_trade(url: Column, trades: dict[str, str]) -> Column:
+    """Whether a word of one of the trades stands in the host or path of the URL."""
+    words = sorted({word for listed in trades.values() for word in listed.split()})
+    inside = "|".join(word for word in words if len(word) >= LONG_WORD)
+    alone = "|".join(word for word in words if len(word) < LONG_WORD)
+    place = F.lower(F.concat(url_filter.url_host(url), url_filter.url_path(url)))
+    return F.coalesce(place.rlike("|".join(p for p in (inside, f"(?<![a-z])(?:{alone})(?![a-z])" if alone else "") if p)) if words else F.lit(False),
+                      F.lit(False))
+
+
+def page_is_bad(url: Column, html: Column, trades: dict[str, str] = SPAM_TRADES) -> Column:
     """Outcome of a page: bad when its URL names a spam trade, or with a decoration mark for every hundred
     characters. Null without content."""
     decorated = F.regexp_count(html, F.lit(DECORATION)) * 100 >= F.length(html)
-    return F.when(F.length(html) > 0, decorated | F.coalesce(F.lower(url).rlike(SPAM_TRADES), F.lit(False)))
+    return F.when(F.length(html) > 0, decorated | names_trade(url, trades))
 
 
 def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:

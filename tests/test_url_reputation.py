@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from estatelake.llm import url_filter
+from estatelake.llm import jobs, url_filter
 from estatelake.llm.suffixes import site_of
 
 
@@ -25,3 +25,14 @@ def test_a_host_without_outcomes_is_judged_by_its_domain(spark):
     assert {h: r.verdict for h, r in got.items()} == {
         "new.bad.com.vn": "block", "new.good.com.vn": "allow", "other.com.vn": "allow", "other.net": "allow"}
     assert all(r.n_labelled == 0 and r.bad_rate is not None for r in got.values())
+
+
+def test_outcomes_know_the_spam_trades(spark):
+    # Made-up hosts.
+    bad = ["poker-night.example", "besteroulette24.example", "xxx.example", "ads.example", "buy-viagra.example", "warez.example/x",
+           "replica-watches.example", "payday.example", "free-bets.example"]
+    good = ["alphabet.example", "essex.example", "downloads.example", "caterpillar.example", "news.example/?ref=casino", "specials.example"]
+    rows = spark.createDataFrame([(f"http://{h}", h in bad) for h in bad + good], "url string, bad boolean")
+    judged = rows.withColumn("got", jobs.page_is_bad(F.col("url"), F.lit("<p>text</p>")))
+    assert [r.url for r in judged.collect() if r.got != r.bad] == []
+    assert not rows.filter(jobs.page_is_bad(F.col("url"), F.lit("<p>text</p>"), {"boats": "yacht"})).count()
