@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm import context_tree, decontamination, hamming_search, language_id, mixing, near_dedup, quality, sharding, toxicity, url_filter
+from estatelake.llm import (context_tree, decontamination, exact_dedup, hamming_search, language_id, mixing, near_dedup, quality, ranked_search,
+                            sharding, token_alignment, toxicity, url_filter)
 from estatelake.llm.sampling import learns_from
 from estatelake.session import run_dir, shared_dir
 from estatelake.sources.tables import read_table
@@ -128,3 +131,18 @@ def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return context_tree.score_texts(docs, learns_from(F.col("doc_id"), 5)).select(
         "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """The document that stays for every group of equal texts."""
+    return exact_dedup.find_copies(read_table(spark, tables, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), k=50)
+
+
+def token_links(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document. ``tokenizers``: their folder, by default TOKENIZER_DIR."""
+    return token_alignment.align_tokens(read_table(spark, tables, "documents"), tokenizers or os.environ["TOKENIZER_DIR"])
