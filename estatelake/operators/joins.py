@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def planned_size(df: DataFrame) -> int | None:
+def planned_size(df: DataFrame) -> int:
     """Upper bound of the side's size from the optimizer's statistics (no job runs)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def lookup_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
@@ -26,8 +23,7 @@ def lookup_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFram
     guess), so a grown table falls back to a shuffled join; AQE can still
     switch to a broadcast later from runtime sizes.
     """
-    size = planned_size(df)
-    if size is not None and size <= max_bytes:
+    if planned_size(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from estatelake.operators.joins import lookup_side, planned_size
 from estatelake.operators.quantiles import percentile_disc
 from estatelake.operators.sequence import max_before, previous_row, running_sums, trailing_count
 
@@ -67,3 +68,10 @@ def test_percentile_disc_null_group_and_no_groups(spark):
     got = {r.k: r.m for r in percentile_disc(df, ["k"], "v", 1, 2, "m").collect()}
     assert got == {None: 1.0, "a": 2.0}
     assert percentile_disc(df, [], "v", 1, 2, "m").first().m == 2.0
+
+
+def test_only_a_side_of_proven_size_is_broadcast(spark, small):
+    aliases = spark.read.parquet(f"{small}/place_aliases.parquet")
+    assert 0 < planned_size(aliases) < 100_000
+    plan = lambda most: lookup_side(aliases, most)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in plan(100_000) and "broadcast" not in plan(100)
