@@ -33,15 +33,16 @@ def all_matches(text: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
 
-def element_inner(html: Column, cls: str) -> Column:
+def element_inner(html: Column, cls: Column | str) -> Column:
     """Inner markup of the first element whose class attribute is cls ('' when absent).
 
     Elements of the same name inside it are followed however deep they nest.
     Where tags are not closed in order, it ends at the first closing tag of its name.
     """
-    start = f"(?s)<([a-zA-Z][a-zA-Z0-9]*)\\b[^>]*\\sclass=\"{cls}\"[^>]*>"
     # From the element to the end of the page; an element that is never closed has no content.
-    onwards = F.regexp_extract(F.coalesce(html, F.lit("")), start + "(?=.*?</\\1\\s*>).*+", 0)
+    start = F.concat(F.lit("(?s)<([a-zA-Z][a-zA-Z0-9]*)\\b[^>]*\\sclass=\""), quoted(F.lit(cls) if isinstance(cls, str) else cls),
+                     F.lit("\"[^>]*>(?=.*?</\\1\\s*>).*+"))
+    onwards = F.call_function("regexp_extract", F.coalesce(html, F.lit("")), start, F.lit(0))
 
     def inner(page: Column) -> Column:
         tag = F.concat(F.lit("/?"), F.regexp_extract(page, "^<([a-zA-Z0-9]+)", 1), F.lit("(?=[\\s/>])"))

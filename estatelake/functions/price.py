@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from estatelake.functions.text import WHITESPACE_CLASS, nfc
+
 # Scale words, tried in this order: billion, million, thousand.
 TY, TRIEU, NGHIN = "tỷ", "triệu", "nghìn"
 # Text that means the price is negotiable or on request.
@@ -116,3 +118,43 @@ def price_label(amount: Column, period: Column, profile: Column) -> Column:
 def price_per_m2(amount: Column, area: Column) -> Column:
     """amount / area when both are positive, else null."""
     return F.when((amount > 0) & (area > 0), amount.cast("double") / area)
+
+
+# A number with one kind of mark between its digits, and the scale words as powers of ten.
+_NUMBER = "(?:[0-9]+(?:\\.[0-9]+)+|[0-9]+(?:,[0-9]+)*)"
+_POWERS = {TY: "E9", TRIEU: "E6", NGHIN: "E3"}
+_SCALED = f"({_NUMBER})({'|'.join(_POWERS)})"
+_SIGN = "(?:đ|vnd|usd|\\$)"
+
+
+def read_amount(text: Column) -> Column:
+    """Price text to STRUCT<amount, currency, period>; the amount is null unless the whole text reads as one.
+
+    Either numbers with scale words, which add up ("3 tỷ 500 triệu"), or a
+    single number with at most one currency sign. Before a scale word a single
+    '.' or ',' is the decimal point; all other marks separate thousands. Case
+    and white space don't matter. A final "/tháng" marks a monthly price.
+    """
+    whole = F.regexp_replace(F.lower(nfc(text)), WHITESPACE_CLASS, "")
+    monthly = whole.endswith(MONTHLY)
+    rest = F.when(monthly, F.regexp_replace(whole, f"{MONTHLY}$", "")).otherwise(whole)
+
+    def scaled(part: Column) -> Column:
+        number = F.regexp_extract(part, _SCALED, 1)
+        word = F.regexp_extract(part, _SCALED, 2)
+        digits = F.when(F.regexp_count(number, F.lit("[.,]")) == 1, F.replace(number, F.lit(","), F.lit("."))).otherwise(
+            F.regexp_replace(number, "[.,]", ""))
+        # Read with its power of ten at once, "8.9" and "E9" give exactly 8.9e9.
+        return F.concat(digits, F.element_at(F.create_map(*[F.lit(x) for pair in _POWERS.items() for x in pair]), word)).cast("double")
+
+    parts = F.regexp_extract_all(rest, F.lit(_SCALED), F.lit(0))
+    amount = F.when(rest.rlike(f"^(?:{_SCALED})+$"), F.aggregate(parts, F.lit(0.0), lambda total, part: total + scaled(part))).when(
+        rest.rlike(f"^(?:{_SIGN}?{_NUMBER}|{_NUMBER}{_SIGN})$"), F.regexp_replace(rest, "[^0-9]", "").cast("double"))
+    return F.struct(amount.alias("amount"), F.when(whole.contains("usd") | whole.contains("$"), "USD").otherwise("VND").alias("currency"),
+                    F.when(monthly, "monthly").alias("period"))
+
+
+def amount_verdict(read: Column, stored: Column) -> Column:
+    """How a stored amount compares with the one its text gives: no_amount, missing, match (within 1 %) or mismatch."""
+    return (F.when(read.isNull(), "no_amount").when(stored.isNull() | (stored == 0), "missing")
+            .when(F.abs(read - stored) <= 0.01 * read, "match").otherwise("mismatch"))

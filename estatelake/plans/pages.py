@@ -79,10 +79,13 @@ def _card_pattern(cc: Column) -> Column:
 
 
 def _class_text(seg: Column, cls: Column) -> Column:
+    """Text of the first element with that class, '' when absent."""
     pat = F.concat(
         F.lit("(?s)<([a-zA-Z][a-zA-Z0-9]*)\\b[^>]*\\sclass=\""), M.quoted(cls), F.lit("\"[^>]*>(.*?)</\\1>")
     )
-    return F.coalesce(M.text_of(M.first_match(seg, pat, 2)), F.lit(""))
+    plain = M.first_match(seg, pat, 2)
+    # Only an element that holds others can go on behind its first closing tag.
+    return F.coalesce(M.text_of(F.when(plain.contains("<"), M.element_inner(seg, cls)).otherwise(plain)), F.lit(""))
 
 
 def cards(pages: DataFrame, portals: DataFrame) -> DataFrame:
@@ -155,10 +158,9 @@ def best_detail_per_url(details: DataFrame) -> DataFrame:
     """One detail page per (source, url): latest fetched_at, ties to the larger page_id."""
     title = M.text_of(M.first_match(F.col("html"), "(?s)<h1\\b[^>]*>(.*?)</h1>", 1))
     slim = details.select("source", "url", "page_id", "fetched_at", F.coalesce(title, F.lit("")).alias("title"))
-    best = slim.groupBy("source", "url").agg(
-        F.max_by(F.struct("page_id", "title"), F.struct("fetched_at", "page_id")).alias("_d")
-    )
-    return best.select("source", "url", F.col("_d.page_id").alias("detail_page_id"), F.col("_d.title").alias("detail_title"))
+    best = slim.groupBy("source", "url").agg(F.max(F.struct("fetched_at", "page_id", "title")).alias("_d"))
+    return best.select("source", "url", F.col("_d.page_id").alias("detail_page_id"), F.col("_d.title").alias("detail_title"),
+                       F.col("_d.fetched_at").alias("detail_fetched_at"))
 
 
 def enriched(pages: DataFrame, portals: DataFrame) -> DataFrame:
@@ -196,28 +198,34 @@ def _details(spark: SparkSession, base: str) -> DataFrame:
     return usable_details(tables.crawl_pages(spark, base))
 
 
+def description(html: Column) -> Column:
+    """Description text of a page, line breaks as spaces."""
+    return collapse_ws(M.strip_tags(F.regexp_replace(M.element_inner(html, "description"), "(?i)<br\\s*/?>", " ")))
+
+
 def page_descriptions(spark: SparkSession, base: str) -> DataFrame:
     """Description text with line breaks as separators."""
-    inner = M.element_inner(F.col("html"), "description")
-    spaced = F.regexp_replace(inner, "(?i)<br\\s*/?>", " ")
-    text = collapse_ws(M.strip_tags(spaced))
-    return _details(spark, base).select("page_id", text.alias("description")).withColumn(
+    return _details(spark, base).select("page_id", description(F.col("html")).alias("description")).withColumn(
         "n_chars", F.length("description").cast("int"))
 
 
-def page_metadata(spark: SparkSession, base: str) -> DataFrame:
-    """Listing code, posted date and listing class from the meta line."""
-    meta = nfc(M.text_of(M.element_inner(F.col("html"), "meta")))
+def metadata(html: Column) -> list[Column]:
+    """Listing code, posted date and listing class from a page's meta line."""
+    meta = nfc(M.text_of(M.element_inner(html, "meta")))
     code = F.regexp_extract(meta, "Mã tin:\\s*(\\S+)", 1)
     day = F.regexp_extract(meta, "Ngày đăng:\\s*([0-9]{1,2}-[0-9]{1,2}-[0-9]{4})", 1)
     cls = M.unicode_trim(F.regexp_extract(meta, "Loại tin:([^·]*)", 1))
     has_cls = meta.contains("Loại tin:")
-    return _details(spark, base).select(
-        "page_id",
+    return [
         F.when(code != "", code).alias("listing_code"),
         F.when(day != "", F.try_to_timestamp(day, F.lit("d-M-yyyy")).cast("date")).alias("posted_date"),
         F.when(has_cls, cls).alias("listing_class"),
-    )
+    ]
+
+
+def page_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """Listing code, posted date and listing class from the meta line."""
+    return _details(spark, base).select("page_id", *metadata(F.col("html")))
 
 
 def page_breadcrumbs(spark: SparkSession, base: str) -> DataFrame:
@@ -237,9 +245,8 @@ def page_breadcrumbs(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def page_contacts(spark: SparkSession, base: str) -> DataFrame:
-    """Poster phone (tel link, else a phone in the text), masked phone, name, e-mail."""
-    html = F.col("html")
+def contacts(html: Column) -> list[Column]:
+    """Phone, masked phone, name and e-mail of a page's poster."""
     text = M.page_text(html)
     tel = M.first_match(html, "href=\"tel:([0-9]+)", 1)
     in_text = M.first_match(text, "(0[0-9]{9,10})", 1)
@@ -251,10 +258,12 @@ def page_contacts(spark: SparkSession, base: str) -> DataFrame:
     user, domain = M.attr(email_tag, "data-user"), M.attr(email_tag, "data-domain")
     email = F.when((F.coalesce(user, F.lit("")) != "") & (F.coalesce(domain, F.lit("")) != ""),
                    F.concat(user, F.lit("@"), domain))
-    out = _details(spark, base).select(
-        "page_id", phone.alias("phone"), masked.alias("masked_phone"),
-        F.when(name != "", name).alias("name"), email.alias("email"),
-    )
+    return [phone.alias("phone"), masked.alias("masked_phone"), F.when(name != "", name).alias("name"), email.alias("email")]
+
+
+def page_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Poster phone (tel link, else a phone in the text), masked phone, name, e-mail."""
+    out = _details(spark, base).select("page_id", *contacts(F.col("html")))
     return out.withColumn("phone_hash", F.when(F.col("phone").isNotNull(), F.sha2("phone", 256)))
 
 
@@ -262,11 +271,24 @@ _NUM = "(-?[0-9]+(?:\\.[0-9]+)?)"
 
 
 def _pair(lat: Column, lon: Column, method: str) -> Column:
-    la, lo = lat.cast("double"), lon.cast("double")
+    la, lo = lat.try_cast("double"), lon.try_cast("double")
     ok = la.between(-90, 90) & lo.between(-180, 180)
     return F.when(F.coalesce(ok, F.lit(False)), F.struct(la.alias("latitude"), lo.alias("longitude"), F.lit(method).alias("method")))
 
 
+# A JSON member "geo" with its object, at any depth of the text.
+_GEO = "\"geo\"\\s*:\\s*(\\{(?:[^{}]|\\{[^{}]*\\})*\\})"
+
+
+def _linked_data_pair(html: Column) -> Column:
+    """The first usable pair in a "geo" object of any of the page's linked-data scripts, however deep it lies."""
+    scripts = F.regexp_extract_all(html, F.lit("(?is)<script\\b[^>]*type=\"application/ld\\+json\"[^>]*>(.*?)</script>"), F.lit(1))
+    valid = F.filter(scripts, lambda s: F.try_parse_json(s).isNotNull())
+    places = F.flatten(F.transform(valid, lambda s: F.regexp_extract_all(s, F.lit(_GEO), F.lit(1))))
+    pairs = F.transform(places, lambda g: _pair(F.get_json_object(g, "$.latitude"), F.get_json_object(g, "$.longitude"), "json_ld"))
+    return F.try_element_at(F.filter(pairs, lambda p: p.isNotNull()), F.lit(1))
+
+
 def coordinates(html: Column) -> Column:
     """First (latitude, longitude, method) found by the ordered marker cascade."""
     map_iframe_src = M.first_match(html, "(?s)<iframe\\b(?=[^>]*(?:\\sclass=\"map\"|map))[^>]*\\ssrc=\"([^\"]*)\"", 1)
@@ -276,9 +298,6 @@ def coordinates(html: Column) -> Column:
     at = lambda g: M.first_match(at_href, f"@{_NUM},{_NUM}", g)
     data_lat = M.first_match(html, f"\\sdata-lat=\"{_NUM}\"", 1)
     data_lng = M.first_match(html, f"\\sdata-lng=\"{_NUM}\"", 1)
-    ld = M.first_match(html, "(?is)<script\\b[^>]*type=\"application/ld\\+json\"[^>]*>(.*?)</script>", 1)
-    ld_lat = F.coalesce(F.get_json_object(ld, "$.geo.latitude"), F.get_json_object(ld, "$[0].geo.latitude"))
-    ld_lon = F.coalesce(F.get_json_object(ld, "$.geo.longitude"), F.get_json_object(ld, "$[0].geo.longitude"))
     text = M.page_text(html)
     dms_pat = ("([0-9]+)°\\s*([0-9]+)['′]\\s*([0-9]+(?:\\.[0-9]+)?)[\"″]\\s*([NS])\\s*,?\\s*"
                "([0-9]+)°\\s*([0-9]+)['′]\\s*([0-9]+(?:\\.[0-9]+)?)[\"″]\\s*([EW])")
@@ -293,7 +312,7 @@ def coordinates(html: Column) -> Column:
         _pair(q(1), q(2), "iframe_q"),
         _pair(at(1), at(2), "@pattern"),
         _pair(data_lat, data_lng, "data_attr"),
-        _pair(ld_lat, ld_lon, "json_ld"),
+        _linked_data_pair(html),
         _pair(dms(d(1), d(2), d(3), d(4), "S"), dms(d(5), d(6), d(7), d(8), "W"), "dms"),
         _pair(mc(2), mc(1), "mapcenter"),
     )
@@ -305,11 +324,10 @@ def page_coordinates(spark: SparkSession, base: str) -> DataFrame:
     return out.select("page_id", F.col("c.latitude"), F.col("c.longitude"), F.col("c.method"))
 
 
-def page_media(spark: SparkSession, base: str) -> DataFrame:
-    """Absolute, de-duplicated gallery images and videos, plus a preview of three."""
-    details = _details(spark, base).join(_portals(spark, base).select("source", "base_url"), "source", "left")
-    host = M.host_of(F.col("base_url"))
-    gallery = M.element_inner(F.col("html"), "gallery")
+def media(html: Column, base_url: Column) -> list[Column]:
+    """Absolute, de-duplicated image and video links of a page."""
+    host = M.host_of(base_url)
+    gallery = M.element_inner(html, "gallery")
     tags = M.all_matches(gallery, "(<img\\b[^>]*>)", 1)
     raw = F.transform(tags, lambda t: F.coalesce(
         F.when(F.coalesce(M.attr(t, "data-src"), F.lit("")) != "", M.attr(t, "data-src")), M.attr(t, "src")))
@@ -319,9 +337,15 @@ def page_media(spark: SparkSession, base: str) -> DataFrame:
         absolute = F.transform(present, lambda u: M.absolutise(u, host))
         return F.array_distinct(F.filter(absolute, lambda u: ~u.endswith("blank.gif")))
 
-    video_tags = M.all_matches(F.col("html"), "(<iframe\\b[^>]*\\sclass=\"video\"[^>]*>)", 1)
+    video_tags = M.all_matches(html, "(<iframe\\b[^>]*\\sclass=\"video\"[^>]*>)", 1)
     videos = F.transform(video_tags, lambda t: M.attr(t, "src"))
-    out = details.select("page_id", tidy(raw).alias("images"), tidy(videos).alias("videos"))
+    return [tidy(raw).alias("images"), tidy(videos).alias("videos")]
+
+
+def page_media(spark: SparkSession, base: str) -> DataFrame:
+    """Absolute, de-duplicated gallery images and videos, plus a preview of three."""
+    details = _details(spark, base).join(_portals(spark, base).select("source", "base_url"), "source", "left")
+    out = details.select("page_id", *media(F.col("html"), F.col("base_url")))
     return out.select("page_id", "images", "videos", F.slice("images", 1, 3).alias("preview"),
                       F.size("images").cast("int").alias("n_images"))
 
@@ -354,19 +378,24 @@ def _last_wins(pairs: Column) -> Column:
 
 
 def features_by_page(spark: SparkSession, base: str) -> DataFrame:
-    """page_id, source, the typed canonical features and features_raw of usable detail pages.
+    """page_id, source, the typed canonical features and features_raw of usable detail pages."""
+    details = _details(spark, base).join(_portals(spark, base).select("source", "spec_style"), "source", "left")
+    paired = details.select("page_id", "source", spec_pairs(F.col("html"), F.col("spec_style")).alias("pairs"))
+    return routed_features(paired, tables.feature_rules(spark, base))
+
+
+def routed_features(paired: DataFrame, feature_rules: DataFrame) -> DataFrame:
+    """Typed canonical features of pages (page_id, source, pairs), with features_raw.
 
     One pass over the pages: each spec pair is exploded with the page's raw
     label map beside it, offered to the rules it matches (a left theta join
     with the broadcast rule table), and the page is put back together by
     aggregation; nothing is cached or joined back.
     """
-    details = _details(spark, base).join(_portals(spark, base).select("source", "spec_style"), "source", "left")
-    paired = details.select("page_id", "source", spec_pairs(F.col("html"), F.col("spec_style")).alias("pairs"))
     pairs = F.col("pairs")
     staged = paired.select("page_id", "source", F.map_from_entries(_last_wins(pairs)).alias("features_raw"),
                            F.posexplode_outer(pairs).alias("pos", "p"))
-    rules = lookup_side(tables.feature_rules(spark, base).select("rule_id", "pattern", "field", "priority"))
+    rules = lookup_side(feature_rules.select("rule_id", "pattern", "field", "priority"))
     matched = staged.join(rules, F.lower(F.col("p.label")).contains(F.col("pattern")), "left")
     # Per pair, the matching rule of lowest priority, ties to the lowest rule_id.
     routed = matched.groupBy("page_id", "source", "pos").agg(

@@ -12,6 +12,7 @@ from estatelake.operators.places import with_canonical_places
 from estatelake.operators.validate import is_valid_url
 from estatelake.session import run_dir
 from estatelake.sources import tables
+from estatelake.sources.keyed import replace_rows
 
 
 # Snapshot columns every current-listing view keeps: the key, the version
@@ -65,24 +66,20 @@ def silver_split(current: DataFrame, extra: list[Column] | None = None) -> tuple
     return silver, quarantine
 
 
-def write_silver(silver: DataFrame, quarantine: DataFrame, out: str) -> None:
-    """Write silver partitioned by source and the quarantine by reason.
+def write_silver(silver: DataFrame, quarantine: DataFrame, table: str) -> DataFrame:
+    """Put silver and quarantined rows into one table by source, told apart by ``reason``; return the table.
 
-    Dynamic partition overwrite replaces only the sources present, so a
-    rerun over the same history leaves one row per key.
+    A rerun replaces rows by key, so a listing whose url was mended moves from
+    the quarantined rows to the others, and back.
     """
-    (silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source").parquet(f"{out}/silver"))
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(f"{out}/quarantine"))
+    rows = silver.unionByName(quarantine, allowMissingColumns=True)
+    return replace_rows(rows, table, ["source", "source_id"], "source")
 
 
 def bronze_to_silver(spark: SparkSession, base: str) -> DataFrame:
     """Build, write and read back the silver listing table."""
     silver, quarantine = silver_split(current_listings(spark, base, SILVER_COLUMNS))
-    out = run_dir(spark, "silver")
-    write_silver(silver, quarantine, out)
-    # With its schema given, a source named by digits stays text.
-    return spark.read.schema(silver.schema).parquet(f"{out}/silver").select(
+    written = write_silver(silver, quarantine, run_dir(spark, "silver"))
+    return written.filter(F.col("reason").isNull()).select(
         "source", "source_id", "snapshot_id", "title_clean", "amount_vnd", "city", "district", "area", "crawled_at"
     )

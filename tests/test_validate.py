@@ -72,3 +72,27 @@ def test_gate_and_dead_letter_reasons(spark):
                        5: "malformed", 6: "missing_field", 7: "missing_field", 8: None, 9: "malformed", 10: "malformed", 11: None}
     first = gate.first_per_key(decoded.filter("gated")).collect()
     assert sorted((r.source, r.source_id, r.kafka_offset, r.messages) for r in first) == [("a", "1", 0, 2), ("a", "4", 11, 1)]
+
+
+def test_nothing_may_follow_the_object_of_a_message(spark):
+    from estatelake.operators import gate
+
+    good = '{"source": "a", "source_id": "1", "title": "t"}'
+    texts = {good: True, f" {good}\n": True, good + "] {}": False, good + " {}": False, good + ", 5] {}": False, "[" + good + "]": False}
+    feed = spark.createDataFrame([(t,) for t in texts], "msg_value string")
+    assert {r.msg_value: r.decodable for r in gate.decode(feed).collect()} == texts
+
+
+def test_a_listing_with_a_mended_url_leaves_the_quarantine(spark):
+    import os
+    import tempfile
+
+    from estatelake.plans import silver
+
+    table = os.path.join(tempfile.mkdtemp(prefix="silver-"), "t")
+    rows = lambda *r: spark.createDataFrame(r, "source string, source_id string, title_clean string")
+    bad = lambda *r: spark.createDataFrame(r, "source string, source_id string, url string, reason string")
+    silver.write_silver(rows(("a", "1", "x"), ("b", "1", "b")), bad(("a", "2", "?", "invalid_url")), table)
+    again = silver.write_silver(rows(("a", "2", "y")), bad(("a", "1", None, "missing_url")), table)
+    assert sorted((r.source, r.source_id, r.title_clean, r.reason) for r in again.collect()) == [
+        ("a", "1", None, "missing_url"), ("a", "2", "y", None), ("b", "1", "b", None)]
