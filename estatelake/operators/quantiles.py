@@ -23,10 +23,11 @@ def _value_chunk(v: Column) -> Column:
 
 
 def percentile_disc(
-    df: DataFrame, groups: Sequence[str], value: str, num: int, den: int, name: str
+    df: DataFrame, groups: Sequence[str], value: str, num: int, den: int, name: str, times: str | None = None
 ) -> DataFrame:
     """Per group, the value at rank ceil(num/den * n) in ascending order.
 
+    With ``times``, a row counts as often as that column says.
     num/den = 1/2 is the lower median. Null values are ignored; groups with
     no value are absent from the result.
     """
@@ -36,7 +37,7 @@ def percentile_disc(
     counts = (
         df.filter(F.col(value).isNotNull())
         .groupBy(*groups, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg((F.count(F.lit(1)) if times is None else F.sum(times)).alias("_c"))
         .withColumn("_chunk", _value_chunk(F.col(value).cast("double")))
     )
     cum = running_sums(counts, list(groups), [value], "_chunk", {"_cum": F.col("_c")})
@@ -48,5 +49,5 @@ def percentile_disc(
     return out.drop("_all") if "_all" in groups else out
 
 
-def lower_median(df: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    return percentile_disc(df, groups, value, 1, 2, name)
+def lower_median(df: DataFrame, groups: Sequence[str], value: str, name: str, times: str | None = None) -> DataFrame:
+    return percentile_disc(df, groups, value, 1, 2, name, times)

@@ -178,13 +178,13 @@ def _feature(label_words: list[str]) -> Column:
     return F.try_element_at(F.map_values(hits), F.lit(1))
 
 
-def harmonise(feed: DataFrame, portals: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Gated feed messages mapped onto one typed listing row, whatever the portal's shape.
+def harmonise(gated: DataFrame, portals: DataFrame, aliases: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """Gated feed messages, with their parsed value ``_v``, mapped onto one typed listing row, whatever the portal's shape.
 
     District and city are canonical, and ``posted_date`` is the day that the
-    posted text names, seen from the day of the crawl.
+    posted text names, seen from the day of the crawl. ``extra`` columns over
+    the message join the row.
     """
-    gated = gate.gated_messages(feed, keep_variant=True)
     gated = gated.join(lookup_side(portals.select("source", "price_profile")), "source", "left")
     loc_is_object = F.coalesce(F.schema_of_variant(_v("$.location", "variant")).startswith("OBJECT"), F.lit(False))
     loc_text = F.when(~loc_is_object, _v("$.location"))
@@ -234,7 +234,7 @@ def harmonise(feed: DataFrame, portals: DataFrame, aliases: DataFrame) -> DataFr
         _v("$.is_vip", "boolean").alias("is_vip"),
         _v("$.is_verified", "boolean").alias("is_verified"),
         F.coalesce(_v("$.posted_time"), _v("$.basic_info.posted_time"), _v("$.metadata.posted_date")).alias("posted_text"),
-        F.try_to_timestamp(_v("$.crawled_at")).alias("crawled_at"),
+        F.try_to_timestamp(_v("$.crawled_at")).alias("crawled_at"), *(extra or []),
     )
     # An ISO time counts by its date.
     posted = F.regexp_replace("posted_text", "^([0-9]{4}-[0-9]{2}-[0-9]{2})T.*$", "$1")
@@ -246,4 +246,4 @@ def harmonise(feed: DataFrame, portals: DataFrame, aliases: DataFrame) -> DataFr
 
 def harmonise_feed(spark: SparkSession, base: str) -> DataFrame:
     """Every gated feed record as one canonical typed listing row."""
-    return harmonise(tables.feed(spark, base), tables.portal_config(spark, base), tables.place_aliases(spark, base))
+    return harmonise(gate.gated_messages(tables.feed(spark, base), keep_variant=True), tables.portal_config(spark, base), tables.place_aliases(spark, base))
