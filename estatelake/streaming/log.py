@@ -1,27 +1,30 @@
 """Streaming jobs over the crawler's request log.
 
 Copies of a log line share the req_id and the time of the request, so a batch
-finds earlier copies among the stored lines of its own days. The clean log and
-the hourly rates need no other state. Sessions can reach over any number of
-days; they drop copies by keyed state, which lives in the checkpoint.
+finds earlier copies among the stored lines of its own days. No job needs other
+state: what a batch reads and writes doesn't grow with the history, and a line
+may come late by any time. Sessions can reach over midnight; they are kept as
+their parts in each day and put together when read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelake.operators.sequence import previous_row, running_sums
 from estatelake.session import run_dir, shared_dir
 from estatelake.sources import streams, tables
 from estatelake.sources.fs import path_exists
-from estatelake.streaming.common import complete_table, run_to_end, use_rocksdb_state
+from estatelake.streaming.common import run_to_end
 
 ALERT_RATE = 0.2
 LINE_COLUMNS = "req_id long, source string, requested_at timestamp, outcome string"
 RATES_SCHEMA = ("source string, window_start timestamp, requests long, failures long, error_rate double, "
                 "alert boolean, day int")
-# A window joins requests up to its gap apart, but 30 minutes already part two sessions.
-SESSION_GAP = "1799999999 microseconds"
+PARTS_SCHEMA = "domain string, first timestamp, last timestamp, requests long, failures long, day int"
+# Requests so many microseconds apart belong to two sessions.
+SESSION_GAP = 30 * 60 * 1_000_000
 
 
 def _log_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -77,23 +80,51 @@ def windowed_error_rate(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(RATES_SCHEMA).parquet(f"{out}/rates").drop("day")
 
 
+def _joined_runs(spans: DataFrame, chunk: Column, within: list[str]) -> DataFrame:
+    """Neighbouring spans (domain, first, last, requests, failures) as one where less than the gap lies between them.
+
+    ``chunk`` cuts the timeline of a domain, so a busy one doesn't fill a task.
+    """
+    keys = ["domain", *within]
+    spans = spans.withColumn("_chunk", chunk)
+    before = previous_row(spans, keys, ["first", "last"], "_chunk", ["last"])
+    apart = F.col("prev_last").isNull() | (F.unix_micros("first") - F.unix_micros("prev_last") >= SESSION_GAP)
+    numbered = running_sums(before, keys, ["first", "last"], "_chunk", {"_run": F.when(apart, 1).otherwise(0)})
+    return numbered.groupBy(*keys, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"),
+                                               F.sum("failures").alias("failures")).drop("_run")
+
+
 def run_crawl_sessions(spark: SparkSession, log: DataFrame, out: str, available_now: bool = True):
+    """Parts of sessions per domain and day. Each batch works out the days it touches anew."""
+    shared_dir(spark)
+    lines = log.select("req_id", "domain", "requested_at", "outcome").filter(F.col("requested_at").isNotNull())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = store_new_lines(batch, batch_id, f"{out}/lines")
+        if not days:
+            return
+        stored = spark.read.schema("req_id long, domain string, requested_at timestamp, outcome string, day int, batch_id long").parquet(
+            f"{out}/lines").filter(F.col("day").isin(days))
+        # Requests of one moment count together, which leaves the order of the others clear.
+        moments = stored.groupBy("day", "domain", F.col("requested_at").alias("first")).agg(
+            F.first("requested_at").alias("last"), F.count(F.lit(1)).alias("requests"), F.count_if(_failed()).alias("failures"))
+        parts = _joined_runs(moments, F.date_trunc("hour", "first"), ["day"]).select("domain", "first", "last", "requests", "failures", "day")
+        parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/parts")
+
+    return run_to_end(lines.writeStream.foreachBatch(write), f"{out}/_checkpoint", available_now)
+
+
+def sessions_table(spark: SparkSession, out: str) -> DataFrame:
     """Sessions per domain: a gap of 30 minutes or more starts a new one."""
-    use_rocksdb_state(spark)
-    sessions = log.dropDuplicates(["req_id"]).groupBy(
-        "domain", F.session_window("requested_at", SESSION_GAP).alias("s")
-    ).agg(F.count(F.lit(1)).alias("requests"), F.count_if(_failed()).alias("failures"))
-    shaped = sessions.select(
-        "domain", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "requests", "failures"
-    )
-    return run_to_end(shaped.writeStream.outputMode("complete").foreachBatch(complete_table(f"{out}/sessions")),
-                      f"{out}/_checkpoint", available_now)
+    parts = spark.read.schema(PARTS_SCHEMA).parquet(f"{out}/parts")
+    return _joined_runs(parts, F.date_trunc("month", "first"), []).select(
+        "domain", F.col("first").alias("session_start"), (F.col("last") + F.expr("INTERVAL 30 MINUTES")).alias("session_end"), "requests", "failures")
 
 
 def crawl_sessions(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "crawl_sessions")
     run_crawl_sessions(spark, _log_stream(spark, base), out)
-    return spark.read.parquet(f"{out}/sessions")
+    return sessions_table(spark, out)
 
 
 def run_log_dedup(spark: SparkSession, log: DataFrame, out: str, available_now: bool = True):

@@ -120,3 +120,28 @@ def test_bronze_of_a_feed_without_listings_is_empty(spark):
     root = tempfile.mkdtemp(prefix="feed-empty-")
     spark.createDataFrame([(3, None, "[1]", "t", 0, T0)], streams.FEED_SCHEMA).write.parquet(root + "/listing_feed.parquet")
     assert feed_stream.topic_to_bronze(spark, root).count() == 0
+
+
+def test_sessions_reach_over_midnight_and_take_in_late_lines(spark):
+    root = tempfile.mkdtemp(prefix="sessions-")
+    start = dt.datetime(2024, 3, 1, 23, 0)
+    # Made-up requests: minutes after 23:00, copies among them, the later batches filling gaps of the first.
+    batches = [[0, 0, 29, 59, 61, 130, 170], [90, 61, 29], [3000], [150, 2970, 2940]]
+    done: set[int] = set()
+
+    def line(minute, domain="d"):
+        return (minute, 1, "s", domain, "u", start + dt.timedelta(minutes=minute), 5, 200, "success" if minute % 2 else "timeout", None, None)
+
+    for i, minutes in enumerate(batches):
+        spark.createDataFrame([line(m) for m in minutes], streams.LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/{i}")
+        log_stream.run_crawl_sessions(spark, streams.parquet_stream(spark, f"{root}/landing/*", streams.LOG_SCHEMA), f"{root}/out")
+        done |= set(minutes)
+        runs: list[list[int]] = []
+        for m in sorted(done):
+            if runs and m - runs[-1][-1] < 30:
+                runs[-1].append(m)
+            else:
+                runs.append([m])
+        want = [(start + dt.timedelta(minutes=r[0]), start + dt.timedelta(minutes=r[-1] + 30), len(r), sum(m % 2 == 0 for m in r)) for r in runs]
+        got = [tuple(r)[1:] for r in log_stream.sessions_table(spark, f"{root}/out").orderBy("session_start").collect()]
+        assert got == want
