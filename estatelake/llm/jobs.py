@@ -110,9 +110,9 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
-    """The ten nearest embeddings, by their binary codes, of every embedding whose id is divisible by 100."""
-    codes = hamming_search.binary_codes(read_table(spark, tables, "embeddings").select("vec_id", "embedding")).select("vec_id", "code")
-    return hamming_search.nearest_codes(codes, codes.filter(F.col("vec_id") % 100 == 0), k=10)
+    """The ten embeddings at the smallest angle to every embedding whose id is divisible by 100."""
+    rows = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
+    return hamming_search.nearest_vectors(rows, rows.filter(F.col("vec_id") % 100 == 0), k=10)
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:
