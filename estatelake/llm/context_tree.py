@@ -9,9 +9,10 @@ training texts don't hold passes its share to the longest one that they do.
 The model has no size bound, so it is never held whole. Documents are grouped
 into blocks; a block lists the byte runs and tokens it holds, joins the counts
 and probabilities of just these, and scores its documents with them. The tree
-is worked out apart for each pair of nearest context bytes, which leaves at
-most 2^24 byte runs to a task, however large the corpus; above the pairs the
-tree has at most 65,536 contexts, which the driver holds.
+is worked out in three storeys: contexts of four to six bytes apart for each
+four nearest bytes, those of two to four for each two, and at the top at most
+65,536 contexts, which the driver holds. So a context brings at most 2^24 byte
+runs to a task, however large the corpus; rare ones share tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ from pyspark.sql import functions as F
 from estatelake.llm.arrays import TOKEN_BYTES, buffers, hashed_words, mixed, slices
 from estatelake.session import run_dir
 
-DEPTH, NEAR = 4, 2
+# Context bytes of the longest contexts, and of those where one storey of the tree passes on to the next.
+DEPTH, MIDDLE, NEAR = 6, 4, 2
+# Byte runs and tree nodes that a task works on, where one context doesn't bring more.
+TASK_RUNS = 250_000
 BLOCK_BYTES = 20_000_000
 RUNS, TOKENS = 0, 1
 _LOG2 = np.log(2)
@@ -82,54 +86,87 @@ def _pass_down(level: Level, carried: np.ndarray) -> np.ndarray:
 
 
 def _decisions(runs: np.ndarray, counts: np.ndarray, bit: int) -> tuple[list[Level], np.ndarray, np.ndarray]:
-    """Levels from the deepest to ``NEAR`` for one bit of the byte, the node of each run, and its outcome."""
+    """Levels from the deepest to ``MIDDLE`` for one bit of the byte, the node of each run, and its outcome."""
     byte = runs & 255
     outcome = byte >> (7 - bit) & 1
     ids, node = np.unique((runs >> 8 << 8) | (1 << bit) | (byte >> (8 - bit)), return_inverse=True)
     levels = [Level(ids, np.bincount(node, counts * (1 - outcome)), np.bincount(node, counts * outcome), None)]
-    for _ in range(DEPTH - NEAR):
+    for _ in range(DEPTH - MIDDLE):
         levels.append(levels[-1].parents())
     return levels, node, outcome
 
 
-def _near_nodes(table: pa.Table) -> pa.Table:
-    runs, counts = table["key"].to_numpy(), table["n"].to_numpy()
-    tops = [_decisions(runs, counts, bit)[0][-1] for bit in range(8)]
-    join = lambda name: pa.array(np.concatenate([getattr(t, name) for t in tops]))
-    # The own share is needed again further down, so only what the parents need is returned.
-    return pa.table({"id": join("ids"), "zeros": join("zeros"), "ones": join("ones"), "evidence": join("evidence")})
+NODES = "id long, zeros double, ones double, evidence double, share double"
 
 
-def run_scores(runs: DataFrame) -> DataFrame:
-    """(key, n) of every byte run -> key and the log10 probability of its last byte after the others."""
-    near = F.shiftright("key", 8 * (DEPTH + 1 - NEAR)).alias("near")
-    grouped = runs.select("key", "n", near)
-    nodes = grouped.groupBy("near").applyInArrow(_near_nodes, "id long, zeros double, ones double, evidence double").toArrow().sort_by("id")
-    top = Level(*(nodes[c].to_numpy() for c in ("id", "zeros", "ones")), None)
-    top.evidence = nodes["evidence"].to_numpy()
-    levels = [top]
-    for _ in range(NEAR):
+def _as_table(levels: list[Level]) -> pa.Table:
+    return pa.table({"id": np.concatenate([x.ids for x in levels]), **{
+        c: np.concatenate([getattr(x, c) for x in levels]).astype(np.float64) for c in ("zeros", "ones", "evidence", "share")}})
+
+
+def _as_levels(nodes: pa.Table, above: int) -> list[Level]:
+    """The level of these nodes and the ``above`` next ones over it."""
+    ids, zeros, ones, evidence, share = (nodes[c].to_numpy() for c in ("id", "zeros", "ones", "evidence", "share"))
+    level = Level(ids, zeros, ones, None)
+    level.evidence, level.share = evidence, share
+    levels = [level]
+    for _ in range(above):
         levels.append(levels[-1].parents())
-    carried = np.stack([np.zeros(len(levels[-1].ids)), np.ones(len(levels[-1].ids)), np.full(len(levels[-1].ids), 0.5)])
+    return levels
+
+
+def _down_to_deepest(levels: list[Level], carried: np.ndarray) -> np.ndarray:
+    """What reaches the nodes of the first level, from what reaches those of the last."""
     for level, below in zip(levels[:0:-1], levels[-2::-1]):
         carried = _pass_down(level, carried)[:, below.to]
-    shared = runs.sparkSession.sparkContext.broadcast((top.ids, carried))
+    return carried
 
-    def score(table: pa.Table) -> pa.Table:
-        runs, counts = table["key"].to_numpy(), table["n"].to_numpy()
+
+def _by_context(rows: DataFrame, column: str, depth: int, kept: int, tasks: int) -> DataFrame:
+    """Add ``task``, equal for all nodes or runs of ``depth`` context bytes whose ``kept`` nearest ones are equal."""
+    return rows.withColumn("task", F.pmod(F.xxhash64(F.shiftright(column, 8 * (depth + 1 - kept))), F.lit(tasks)))
+
+
+def run_scores(runs: DataFrame) -> DataFrame:
+    """(key, n) of every byte run -> key and the log10 probability of its last byte after the others."""
+    spark = runs.sparkSession
+    folder = run_dir(spark, "context-tree-nodes")
+    runs.select("key", "n").write.parquet(folder + "/runs")
+    runs = spark.read.schema("key long, n long").parquet(folder + "/runs")
+    grouped = _by_context(runs, "key", DEPTH, MIDDLE, runs.count() // TASK_RUNS + 1)
+    grouped.groupBy("task").applyInArrow(
+        lambda table: _as_table([_decisions(table["key"].to_numpy(), table["n"].to_numpy(), bit)[0][-1] for bit in range(8)]),
+        NODES).write.parquet(folder + "/nodes")
+    nodes = spark.read.schema(NODES).parquet(folder + "/nodes")
+    middle = _by_context(nodes, "id", MIDDLE, NEAR, nodes.count() // TASK_RUNS + 1)
+    near = middle.groupBy("task").applyInArrow(lambda table: _as_table(_as_levels(table, MIDDLE - NEAR)[-1:]), NODES).toArrow().sort_by("id")
+    levels = _as_levels(near, NEAR)
+    root = len(levels[-1].ids)
+    shared = spark.sparkContext.broadcast((levels[0].ids, _down_to_deepest(levels, np.stack([np.zeros(root), np.ones(root), np.full(root, 0.5)]))))
+
+    def pass_on(table: pa.Table) -> pa.Table:
+        levels = _as_levels(table, MIDDLE - NEAR)
         known, above = shared.value
+        one, left, last = _down_to_deepest(levels, above[:, np.searchsorted(known, levels[-1].ids)])
+        return pa.table({"id": levels[0].ids, "one": one, "left": left, "last": last})
+
+    carried = middle.groupBy("task").applyInArrow(pass_on, "id long, one double, left double, last double")
+    # The nodes lie as deep as MIDDLE, so all of their context bytes are kept.
+    carried = _by_context(carried, "id", MIDDLE, MIDDLE, runs.count() // TASK_RUNS + 1)
+
+    def score(table: pa.Table, carried: pa.Table) -> pa.Table:
+        runs, counts = table["key"].to_numpy(), table["n"].to_numpy()
+        carried = carried.sort_by("id")
+        known, above = carried["id"].to_numpy(), np.stack([carried[c].to_numpy() for c in ("one", "left", "last")])
         total = np.zeros(len(runs))
         for bit in range(8):
             levels, node, outcome = _decisions(runs, counts, bit)
-            carried = above[:, np.searchsorted(known, levels[-1].ids)]
-            for level, below in zip(levels[:0:-1], levels[-2::-1]):
-                carried = _pass_down(level, carried)[:, below.to]
-            carried = _pass_down(levels[0], carried)
-            one = (carried[0] + carried[1] * carried[2])[node]
+            reached = _pass_down(levels[0], _down_to_deepest(levels, above[:, np.searchsorted(known, levels[-1].ids)]))
+            one = (reached[0] + reached[1] * reached[2])[node]
             total += np.log10(np.where(outcome == 1, one, 1 - one))
         return pa.table({"key": table["key"], "value": pa.array(total)})
 
-    return grouped.groupBy("near").applyInArrow(score, "key long, value double")
+    return grouped.groupBy("task").cogroup(carried.groupBy("task")).applyInArrow(score, "key long, value double")
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
