@@ -51,12 +51,16 @@ def dim_time(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def is_rent() -> Column:
+    """Whether a crawl offers the property for rent, by its price period or categories."""
+    return (F.coalesce(F.col("price.period") == "monthly", F.lit(False))
+            | F.coalesce(F.array_contains(F.col("categories"), "Cho thuê"), F.lit(False)))
+
+
 def fact_frame(current: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """Fact rows (one per silver listing) with the month used by the metrics, and ``extra`` columns of the listing."""
-    rent = (F.coalesce(F.col("price.period") == "monthly", F.lit(False))
-            | F.coalesce(F.array_contains(F.col("categories"), "Cho thuê"), F.lit(False)))
     more = current.select(*(extra or [])).columns
-    fact, _ = silver_split(current, [F.col("property_type"), F.col("c_ward"), rent.alias("is_rent"), *(extra or [])])
+    fact, _ = silver_split(current, [F.col("property_type"), F.col("c_ward"), is_rent().alias("is_rent"), *(extra or [])])
     # The location dimension holds every place of the current listings under this same key.
     keyed = fact.withColumn("location_key", F.when(
         F.col("city").isNotNull(), location_key(F.col("city"), F.col("district"), F.col("c_ward"))))

@@ -17,6 +17,8 @@ from estatelake.operators.places import with_canonical_places
 from estatelake.operators.quantiles import lower_median
 from estatelake.operators.sequence import join_on, previous_row, running_sums
 from estatelake.operators.versions import KEYS
+from estatelake.plans.gold import fact_frame
+from estatelake.plans.silver import SILVER_COLUMNS, current_listings
 from estatelake.session import run_dir
 from estatelake.sources import tables
 
@@ -128,3 +130,34 @@ def market_flow(spark: SparkSession, base: str) -> DataFrame:
     cuts = versions.price_changes(snap).filter(F.col("change") < 0)
     lives = lifetimes(snap, tables.place_aliases(spark, base))
     return monthly_flow(lives, cuts)
+
+
+def city_price_index(snap: DataFrame, cities: DataFrame) -> DataFrame:
+    """Monthly price index of every city, from listings priced in two neighbouring months.
+
+    ``cities``: the listings that count, with their city. A listing's price in a
+    month is that of its newest priced crawl. Months without such a pair keep the index.
+    """
+    amount = F.col("price.amount")
+    prices = snap.filter(amount > 0).groupBy(*KEYS, F.trunc(F.to_date("crawled_at"), "month").alias("month")).agg(
+        F.max_by(amount, F.struct("crawled_at", "updated_at", "snapshot_id")).alias("amount")).join(cities.select(*KEYS, "city"), KEYS)
+    # A price is taken into its own month and, as the earlier one, into the next: one shuffle instead of a join.
+    both = prices.select(*KEYS, "city", F.explode(F.array(
+        F.struct("month", F.col("amount").alias("now"), F.lit(None).cast("double").alias("before")),
+        F.struct(F.add_months("month", 1).alias("month"), F.lit(None).cast("double").alias("now"), F.col("amount").alias("before")))).alias("p"))
+    pairs = both.groupBy(*KEYS, "city", "p.month").agg(F.max("p.now").alias("now"), F.max("p.before").alias("before"))
+    months = pairs.filter(F.col("now").isNotNull()).groupBy("city", "month").agg(
+        F.count("before").alias("matched"), F.avg(F.log(F.col("now") / F.col("before"))).alias("step"))
+    # One row per city and month from here on.
+    calendar = months.groupBy("city").agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
+        "city", F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("city").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(months, ["city", "month"], "left").select(
+        "city", "month", F.coalesce("matched", F.lit(0)).alias("matched"), F.exp("step").alias("change"),
+        (100 * F.exp(F.sum(F.coalesce("step", F.lit(0.0))).over(so_far))).alias("price_index"))
+
+
+def price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly asking-price index of the sale listings of every city."""
+    sales = fact_frame(current_listings(spark, base, SILVER_COLUMNS)).filter(~F.col("is_rent") & F.col("city").isNotNull())
+    return city_price_index(tables.snapshots(spark, base), sales)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-FRAGMENTS = {"current_listings", "gated_feed", "feed_errors", "lifetimes"}
+FRAGMENTS = {"current_listings", "gated_feed", "feed_errors", "lifetimes", "properties"}
 
 
 def _read(name: str) -> str:

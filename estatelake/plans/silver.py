@@ -34,13 +34,14 @@ def current_listings(spark: SparkSession, base: str, columns: list[str] | None =
     snap = tables.snapshots(spark, base)
     if columns is not None:
         snap = snap.select(*dict.fromkeys(BASE_COLUMNS + list(columns)))
-    latest = versions.latest_snapshots(snap)
-    latest = with_profile(latest, tables.portal_config(spark, base))
-    latest = with_canonical_places(
-        latest, tables.place_aliases(spark, base), F.col("location.district"), F.col("location.city"),
-        "c_district", "c_city",
-    )
-    return latest.withColumns({
+    return with_places_and_price(versions.latest_snapshots(snap), tables.portal_config(spark, base), tables.place_aliases(spark, base))
+
+
+def with_places_and_price(crawls: DataFrame, portals: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Crawls with canonical places and the price in whole VND."""
+    crawls = with_profile(crawls, portals)
+    crawls = with_canonical_places(crawls, aliases, F.col("location.district"), F.col("location.city"), "c_district", "c_city")
+    return crawls.withColumns({
         "amount_vnd": price.amount_vnd(F.col("price.amount"), F.col("price_profile")),
         "c_ward": F.trim(F.col("location.ward")),
     })
