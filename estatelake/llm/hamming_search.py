@@ -153,9 +153,11 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 10, key: str =
 
     The ``candidates`` nearest codes (20 for each neighbour by default) are
     found exactly and then ranked by the vectors themselves, ties by the
-    smaller key. Keys are unique. Rows with a null key or vector are left out;
-    a vector of zeros is 0 alike to all, and so is one of another length.
+    smaller key. Rows with a null key or vector are left out, and of rows with
+    one key the smallest vector counts. A vector of zeros is 0 alike to all, and
+    so is one of another length.
     """
+    rows, queries = (table.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(vector).alias(vector)) for table in (rows, queries))
     coded = lambda table: binary_codes(table.select(key, vector), vector).select(key, "code")
     near = nearest_codes(coded(rows), coded(queries), candidates or CANDIDATES_EACH * k, key).drop("rank")
     clean = lambda name: F.transform(F.col(vector).cast("array<double>"), lambda x: F.coalesce(F.nanvl(x, F.lit(0.0)), F.lit(0.0))).alias(name)
