@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estatelake.llm.arrays import TOKEN_BYTES, buffers, hashed_words, mixed, slices
 from estatelake.session import run_dir
@@ -128,13 +129,15 @@ def _by_context(rows: DataFrame, column: str, depth: int, kept: int, tasks: int)
 
 
 def run_scores(runs: DataFrame) -> DataFrame:
-    """(key, n) of every byte run -> key and the log10 probability of its last byte after the others."""
+    """Add ``value`` to rows of byte runs (key) and their counts (n): the log10 probability of the last byte after the others.
+
+    A run may have several rows, whose counts add up; further columns stay.
+    """
     spark = runs.sparkSession
     folder = run_dir(spark, "context-tree-nodes")
-    runs.select("key", "n").write.parquet(folder + "/runs")
-    runs = spark.read.schema("key long, n long").parquet(folder + "/runs")
-    grouped = _by_context(runs, "key", DEPTH, MIDDLE, runs.count() // TASK_RUNS + 1)
-    grouped.groupBy("task").applyInArrow(
+    tasks = runs.count() // TASK_RUNS + 1
+    grouped = _by_context(runs, "key", DEPTH, MIDDLE, tasks)
+    grouped.select("task", "key", "n").groupBy("task").applyInArrow(
         lambda table: _as_table([_decisions(table["key"].to_numpy(), table["n"].to_numpy(), bit)[0][-1] for bit in range(8)]),
         NODES).write.parquet(folder + "/nodes")
     nodes = spark.read.schema(NODES).parquet(folder + "/nodes")
@@ -152,7 +155,7 @@ def run_scores(runs: DataFrame) -> DataFrame:
 
     carried = middle.groupBy("task").applyInArrow(pass_on, "id long, one double, left double, last double")
     # The nodes lie as deep as MIDDLE, so all of their context bytes are kept.
-    carried = _by_context(carried, "id", MIDDLE, MIDDLE, runs.count() // TASK_RUNS + 1)
+    carried = _by_context(carried, "id", MIDDLE, MIDDLE, tasks)
 
     def score(table: pa.Table, carried: pa.Table) -> pa.Table:
         runs, counts = table["key"].to_numpy(), table["n"].to_numpy()
@@ -164,9 +167,10 @@ def run_scores(runs: DataFrame) -> DataFrame:
             reached = _pass_down(levels[0], _down_to_deepest(levels, above[:, np.searchsorted(known, levels[-1].ids)]))
             one = (reached[0] + reached[1] * reached[2])[node]
             total += np.log10(np.where(outcome == 1, one, 1 - one))
-        return pa.table({"key": table["key"], "value": pa.array(total)})
+        return table.drop_columns("task").append_column("value", pa.array(total))
 
-    return grouped.groupBy("task").cogroup(carried.groupBy("task")).applyInArrow(score, "key long, value double")
+    return grouped.groupBy("task").cogroup(carried.groupBy("task")).applyInArrow(
+        score, T.StructType([*runs.schema, T.StructField("value", T.DoubleType())]))
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -252,14 +256,15 @@ def score_texts(docs: DataFrame, learns: Column, key: str = "doc_id", text: str
     known = tokens.filter((F.col("seen") == 1) & (F.col("n") > 0)).agg(F.count("*"), F.sum("n")).first()
     n_train, distinct = (known[1] or 0) + ends, known[0] + (ends > 0)
     runs = held.filter(F.col("kind") == RUNS)
-    values = run_scores(runs.groupBy("key").agg(F.sum("n").alias("n")))
-    answers = runs.select("block", "key").join(values, "key").select("block", F.lit(RUNS).alias("kind"), "key", "value").unionByName(
-        tokens.select("block", F.lit(TOKENS).alias("kind"), "key", F.col("n").cast("double").alias("value")))
+    # Most of what is shuffled here are values of byte runs, for which seven digits are enough; counts stay whole.
+    answers = run_scores(runs.select("block", "key", "n")).select(
+        "block", F.lit(RUNS).alias("kind"), "key", F.col("value").cast("float").alias("value"), F.lit(0).cast("long").alias("n")).unionByName(
+        tokens.select("block", F.lit(TOKENS).alias("kind"), "key", F.lit(0).cast("float").alias("value"), "n"))
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         data, starts = buffers(texts["text"])
-        kind, keys, values = (answers[c].to_numpy() for c in ("kind", "key", "value"))
-        value_of = {k: _Lookup(keys[kind == k], values[kind == k]) for k in (RUNS, TOKENS)}
+        kind, keys = answers["kind"].to_numpy(), answers["key"].to_numpy()
+        value_of = {k: _Lookup(keys[kind == k], answers[c].to_numpy()[kind == k].astype(np.float64)) for k, c in ((RUNS, "value"), (TOKENS, "n"))}
         base_of = lambda n: np.log10((n + 0.5) / (n_train + 0.5 * (distinct + 1)))
         out: dict[str, list[np.ndarray]] = {c: [] for c in ("n_tokens", "n_known", "base_score", "score")}
         for a, b in slices(starts):
