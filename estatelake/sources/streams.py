@@ -34,14 +34,22 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+# Stored size of the files that a micro-batch reads.
+BATCH_BYTES = 512 * 1024 * 1024
+
+
 def stream_glob(path: str) -> str:
     if path.endswith(".parquet"):
         return path + "*"
     return path
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The files of a folder as a stream. A batch takes files up to ``batch_bytes``, one at least.
+
+    So the number of batches follows from the amount of data, not from how many files it lies in.
+    """
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
             .parquet(stream_glob(path)))
 
 

@@ -29,6 +29,15 @@ def run_to_end(writer, checkpoint: str, available_now: bool = True) -> Streaming
     return query
 
 
+def put_parts(rows: DataFrame, table: str, *by: str) -> None:
+    """Replace the partitions that the rows fall in, each written by as few tasks as its size needs.
+
+    Without this every task would write a small file into every partition.
+    """
+    (rows.hint("rebalance", by[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(table))
+
+
 def complete_table(target: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink for complete-mode results: each batch replaces the table.
 

@@ -11,6 +11,7 @@ from estatelake.plans.feed import merge_latest, stored_listings, upsert_candidat
 from estatelake.sources import streams
 from estatelake.streaming import feed as feed_stream
 from estatelake.streaming import log as log_stream
+from estatelake.streaming.common import put_parts, run_to_end
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -51,6 +52,21 @@ def test_topic_to_bronze_restart_and_replay(spark):
     assert spark.read.parquet(out + "/bronze").count() == 2
 
 
+def test_batches_follow_the_size_of_files_not_their_number(spark):
+    root = tempfile.mkdtemp(prefix="small-files-")
+    for i in range(6):
+        _write(spark, root + "/landing", f"f{i}", [_msg(i, "a", str(i % 4), "x")])
+
+    def batches(name, **size):
+        seen = []
+        feed = streams.parquet_stream(spark, root + "/landing/*", streams.FEED_SCHEMA, **size)
+        run_to_end(feed.writeStream.foreachBatch(lambda rows, _: seen.append(rows.count())), f"{root}/{name}")
+        return seen
+
+    assert batches("whole") == [6]
+    assert batches("single", batch_bytes=1) == [1] * 6
+
+
 def test_upsert_merge_is_batch_independent(spark):
     root = tempfile.mkdtemp(prefix="upsert-")
     landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
@@ -59,7 +75,7 @@ def test_upsert_merge_is_batch_independent(spark):
             _msg(4, "a", "1", "newest", "2024-01-03T00:00:00Z")]
     for i, r in enumerate(rows):
         _write(spark, landing, f"f{i}", [r])
-    feed_stream.run_listing_upsert(spark, streams.parquet_stream(spark, landing + "/*", streams.FEED_SCHEMA), out)
+    feed_stream.run_listing_upsert(spark, streams.parquet_stream(spark, landing + "/*", streams.FEED_SCHEMA, batch_bytes=1), out)
     got = feed_stream.current_table(spark, out).select("source", "source_id", "kafka_offset").collect()
     assert [tuple(r) for r in got] == [("a", "1", 4)]
     writer = feed_stream.upsert_batch_writer(spark, out + "/current")
@@ -106,6 +122,14 @@ def test_log_streams_equal_batch(spark, small):
     assert rates.agg(F.sum("requests")).first()[0] == distinct
 
 
+def test_a_batch_writes_each_day_once_not_once_a_task(spark):
+    table = tempfile.mkdtemp(prefix="log-files-") + "/log"
+    lines = [(k, 1, "a", "a.test", "u", T0 + dt.timedelta(hours=k), 5, 200, "success", 1, None) for k in range(240)]
+    put_parts(spark.createDataFrame(lines, streams.LOG_SCHEMA).withColumn("day", F.dayofyear("requested_at")).repartition(8), table, "day")
+    assert [len([f for f in os.listdir(f"{table}/day={day}") if f.endswith(".parquet")]) for day in range(1, 11)] == [1] * 10
+    assert spark.read.parquet(table).count() == 240
+
+
 def test_log_copies_in_later_batches_and_replays_add_nothing(spark):
     out = tempfile.mkdtemp(prefix="log-batches-")
     line = lambda k, hours: (k, 1, "a", "a.test", "u", T0 + dt.timedelta(hours=hours), 5, 200, "success", 1, None)
