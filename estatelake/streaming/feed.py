@@ -16,7 +16,7 @@ from estatelake.plans.feed import merge_latest, upsert_candidates
 from estatelake.session import run_dir, shared_dir
 from estatelake.sources import streams, tables
 from estatelake.sources.fs import glob_matches, path_exists
-from estatelake.streaming.common import complete_table, run_to_end, use_rocksdb_state
+from estatelake.streaming.common import complete_table, put_parts, run_to_end, use_rocksdb_state
 
 
 # Given when reading, since folder names such as source=007 would else be taken for numbers.
@@ -139,8 +139,7 @@ def upsert_batch_writer(spark: SparkSession, table: str, buckets: int = KEY_BUCK
         if glob_matches(spark, table + "/bucket=*/*.parquet"):
             stored = spark.read.parquet(table).filter(F.col("bucket").isin(touched))
             merged = merge_latest(stored.unionByName(fresh)).withColumn("bucket", key_bucket(buckets)).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+        put_parts(merged, table, "bucket")
 
     return process
 
