@@ -44,8 +44,7 @@ def bronze_batch_writer(spark: SparkSession, out: str, buckets: int = KEY_BUCKET
 
     def process(batch: DataFrame, batch_id: int) -> None:
         def put(rows: DataFrame, folder: str, by: str) -> None:
-            (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(by, "batch_id").parquet(folder))
+            put_parts(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), folder, by, "batch_id")
 
         decoded = gate.decode(batch).persist()
         try:
