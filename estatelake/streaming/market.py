@@ -27,7 +27,7 @@ from estatelake.plans.crawl import harmonise
 from estatelake.session import run_dir, shared_dir
 from estatelake.sources import streams, tables
 from estatelake.sources.fs import path_exists
-from estatelake.streaming.common import run_to_end
+from estatelake.streaming.common import put_parts, run_to_end
 from estatelake.streaming.feed import KEY_BUCKETS, key_bucket
 
 GROUP = ["city", "district", "is_rent"]
@@ -69,8 +69,7 @@ def market_batch_writer(spark: SparkSession, portals: DataFrame, aliases: DataFr
 
     def process(batch: DataFrame, batch_id: int) -> None:
         def put(rows: DataFrame, name: str, *by: str) -> None:
-            (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch_id").parquet(f"{out}/{name}"))
+            put_parts(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out}/{name}", *by, "batch_id")
 
         decoded = gate.decode(batch, keep_variant=True)
         crawled = F.try_to_timestamp(F.try_variant_get(F.col("_v"), "$.crawled_at", "string"))
