@@ -16,7 +16,7 @@ from estatelake.operators.sequence import previous_row, running_sums
 from estatelake.session import run_dir, shared_dir
 from estatelake.sources import streams, tables
 from estatelake.sources.fs import path_exists
-from estatelake.streaming.common import run_to_end
+from estatelake.streaming.common import put_parts, run_to_end
 
 ALERT_RATE = 0.2
 LINE_COLUMNS = "req_id long, source string, requested_at timestamp, outcome string"
@@ -49,7 +49,7 @@ def store_new_lines(batch: DataFrame, batch_id: int, table: str) -> list[int]:
         stored = spark.read.schema(lines.schema).parquet(table).filter(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
         known = stored.select(F.col("req_id").alias("known"))
         lines = lines.join(known, F.col("req_id").eqNullSafe(F.col("known")), "left_anti").checkpoint()
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(table)
+    put_parts(lines, table, "day", "batch_id")
     return days
 
 
