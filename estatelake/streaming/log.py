@@ -109,7 +109,7 @@ def run_crawl_sessions(spark: SparkSession, log: DataFrame, out: str, available_
         moments = stored.groupBy("day", "domain", F.col("requested_at").alias("first")).agg(
             F.first("requested_at").alias("last"), F.count(F.lit(1)).alias("requests"), F.count_if(_failed()).alias("failures"))
         parts = _joined_runs(moments, F.date_trunc("hour", "first"), ["day"]).select("domain", "first", "last", "requests", "failures", "day")
-        parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/parts")
+        put_parts(parts, f"{out}/parts", "day")
 
     return run_to_end(lines.writeStream.foreachBatch(write), f"{out}/_checkpoint", available_now)
 
