@@ -68,7 +68,7 @@ def run_windowed_error_rate(spark: SparkSession, log: DataFrame, out: str, avail
         ).select("source", F.col("w.start").alias("window_start"), "requests", "failures",
                  (F.col("failures") / F.col("requests")).alias("error_rate"), "day"
                  ).withColumn("alert", F.col("error_rate") > ALERT_RATE)
-        rates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/rates")
+        put_parts(rates, f"{out}/rates", "day")
         rates.filter("alert").drop("day").write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
 
     return run_to_end(lines.writeStream.foreachBatch(write), f"{out}/_checkpoint", available_now)
