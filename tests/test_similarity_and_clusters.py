@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from estatelake.operators import similarity as S
-from estatelake.operators.graph import connected_components
+from estatelake.operators.graph import connected_components, spanning_edges
 
 
 def _token_rows(n=160, seed=5):
@@ -65,6 +65,25 @@ def test_minhash_recall(spark):
     assert len(_verified(cands, rows) & truth) >= 0.95 * len(truth)
 
 
+def test_candidates_come_once_and_need_no_shuffle_of_pairs(spark):
+    rows = spark.createDataFrame([(*r, r[0] + "!") for r in _token_rows()], "id string, city string, band long, tokens array<string>, note string")
+    for make in (S.prefix_candidates, S.minhash_candidates):
+        pairs = make(rows)
+        plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" not in plan[:plan.index("Join")]
+        found = [(r.id_a, r.id_b, r.note_a, r.note_b) for r in pairs.collect()]
+        assert found and len(found) == len(set(found))
+        assert all(a < b and note_a == a + "!" and note_b == b + "!" for a, b, note_a, note_b in found)
+
+
+def test_dense_groups_are_thinned_to_a_tree(spark):
+    edges = [(f"{g}{a:02d}", f"{g}{b:02d}") for g in "xyz" for a, b in itertools.combinations(range(40), 2)] + [("q", None)]
+    rows = spark.createDataFrame(edges, "src string, dst string").coalesce(1)
+    kept = spanning_edges(rows).filter("dst is not null")
+    assert kept.count() == 3 * 39
+    assert {r.node: r.component for r in connected_components(kept).collect()} == {f"{g}{k:02d}": f"{g}00" for g in "xyz" for k in range(40)}
+
+
 def test_jaccard_and_price_rule(spark):
     df = spark.createDataFrame([(["a", "b"], ["b", "c"], Decimal(1000), Decimal(1050)), ([], [], Decimal(100), Decimal(95)),
                                 (["a"], [], Decimal(100), Decimal(106))],
