@@ -132,6 +132,22 @@ def test_copies_unlike_the_first_text_are_linked_over_others(spark):
     assert all(found[k] == k for k in range(100, 600))
 
 
+def test_every_similar_text_is_found(spark):
+    rng = random.Random(12)
+    first = prose(rng, 200).split()
+    rows = [(k, prose(rng, 40)) for k in range(100, 700)]
+    for k in range(60):  # each with a changed word of its own, so that any two are about 0.9 alike
+        rows.append((k, " ".join(first[:3 * k] + [f"changed{k}"] + first[3 * k + 1:])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: (r["group"], r["n_links"]) for r in near_dedup.copy_groups(docs).collect()}
+    assert found == {k: (0, 59) if k < 60 else (k, 0) for k, _ in rows}
+
+
+def test_texts_of_different_parts_are_compared_too(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PART", 7)
+    test_every_similar_text_is_found(spark)
+
+
 def test_samples_agree_as_often_as_the_texts_are_alike():
     rng = np.random.default_rng(4)
     hashes = rng.integers(0, 1 << 48, 3000, dtype=np.uint64)
