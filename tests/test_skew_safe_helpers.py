@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from estatelake.operators.joins import lookup_side, planned_size
 from estatelake.operators.quantiles import percentile_disc
 from estatelake.operators.sequence import max_before, previous_row, running_sums, trailing_count
+from estatelake.plans.feed import bronze_new_keys, first_offsets
 
 
 def _rows(n=600, seed=3):
@@ -75,3 +76,14 @@ def test_only_a_side_of_proven_size_is_broadcast(spark, small):
     assert 0 < planned_size(aliases) < 100_000
     plan = lambda most: lookup_side(aliases, most)._jdf.queryExecution().logical().toString()
     assert "broadcast" in plan(100_000) and "broadcast" not in plan(100)
+
+
+def test_first_offsets_are_counted_without_the_messages(spark):
+    rows = [("a", "1", 7, "x" * 50), ("a", "1", 3, "y"), ("a", "2", 5, "z"), ("b", "1", None, "n"), ("b", "1", 4, "m")]
+    found = first_offsets(spark.createDataFrame(rows, "source string, source_id string, kafka_offset long, msg_value string"))
+    assert sorted(map(tuple, found.collect())) == [("a", "1", 3, 2), ("a", "2", 5, 1), ("b", "1", None, 2)]
+
+
+def test_new_keys_are_found_without_sorting_messages(spark, small):
+    plan = bronze_new_keys(spark, small)._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
