@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from estatelake.operators.joins import lookup_side, planned_size
 from estatelake.operators.quantiles import percentile_disc
 from estatelake.operators.sequence import max_before, previous_row, running_sums, trailing_count
-from estatelake.plans.feed import bronze_new_keys, first_offsets
+from estatelake.plans.feed import bronze_new_keys, first_offsets, write_split
 
 
 def _rows(n=600, seed=3):
@@ -87,3 +87,12 @@ def test_first_offsets_are_counted_without_the_messages(spark):
 def test_new_keys_are_found_without_sorting_messages(spark, small):
     plan = bronze_new_keys(spark, small)._jdf.queryExecution().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_rows_are_split_into_folders_in_their_order(spark, tmp_path):
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(0, 1000, 1, 1).select("id", F.when(F.col("id") % 3 == 0, "valid").otherwise("quarantine").alias("status"))
+    write_split(rows, "status", str(tmp_path / "out"))
+    for status, kept in (("valid", range(0, 1000, 3)), ("quarantine", [k for k in range(1000) if k % 3])):
+        assert [r.id for r in spark.read.parquet(str(tmp_path / "out" / f"status={status}")).collect()] == list(kept)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
