@@ -142,3 +142,25 @@ def test_band_keys_of_a_vector_do_not_depend_on_other_vectors(spark):
     few, all_rows = found(rows[:5]), found(rows)
     assert all(all_rows[k] == few[k] for k in few)
     assert all_rows[50] == all_rows[51] == [-1]
+
+
+def test_similar_vectors_are_found_once_and_without_a_shuffle_of_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(12, 24))
+    vectors = [(centres[k % 12] + rng.normal(0, 0.25, 24)).tolist() for k in range(300)] + [[0.0] * 24, [], [0.0] * 24]
+    rows = spark.createDataFrame([*enumerate(vectors), (None, vectors[0]), (400, None)], "id long, vector array<double>")
+    x = np.array([v or [0.0] * 24 for v in vectors])
+    norm = np.linalg.norm(x, axis=1)
+    cosine = x @ x.T / np.maximum(np.outer(norm, norm), 1e-9)
+    cosine[np.ix_(norm == 0, norm == 0)] = 1
+    exact = {(a, b) for a, b in itertools.combinations(range(len(x)), 2) if cosine[a, b] >= 0.85}
+    # Once with whole blocks, once with blocks dealt over parts.
+    for part in (S.VECTOR_PART, 40):
+        monkeypatch.setattr(S, "VECTOR_PART", part)
+        pairs = S.similar_vectors(rows, 0.85)
+        got = [((r.a, r.b), r.cosine) for r in pairs.collect()]
+        assert len({p for p, _ in got}) == len(got)
+        assert {p for p, _ in got} <= exact and len(got) >= 0.99 * len(exact)
+        assert all(abs(c - cosine[p]) < 1e-9 for p, c in got)
+        # The only grouping is that of the vectors by block: no pairs are sent about to find repeats.
+        assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
