@@ -322,3 +322,18 @@ def test_toxic_words_are_learned(spark, odd, empty):
     assert sum(r["predicted"] == (r["doc_id"] % 4 == 0) for r in held) > 380
     assert all(0 <= r["score"] <= 1 for r in toxicity.score(odd, net).collect())
     assert toxicity.score(empty, net).count() == 0
+
+
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    rng = random.Random(10)
+    # "zonk" and "blarg" stand for insults in these made-up texts; the second is in a few documents alone.
+    rows = [(k, " ".join(prose(rng, 12).split() + (["blarg"] if k % 100 == 0 else ["zonk"] if k % 4 == 0 else ["fine"])), "en") for k in range(9600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    read = []
+    start = toxicity._start
+    monkeypatch.setattr(toxicity, "_start", lambda rows, *rest: read.append((rows.count(), rows.rdd.getNumPartitions())) or start(rows, *rest))
+    net = toxicity.fit(docs, labels, passes=3)
+    assert read == [(9600, 2)]
+    found = toxicity.score(docs, net).collect()
+    assert sum(r["predicted"] == (r["doc_id"] % 4 == 0) for r in found) > 9500
