@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_METRES = 6_371_000.0
+# About how many pairs of points a task compares.
+TASK_PAIRS = 1_000_000
 
 
 def distance(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -33,6 +35,7 @@ def near_pairs(points: DataFrame, metres: float, same: str, lat: str = "lat", lo
     The columns of the first point keep their names, those of the second get the
     prefix ``other_``. Each point is filed under its own cell and looked up in all
     cells that its surroundings touch, over the date line and the poles too.
+    The number of tasks follows the number of pairs: few points can make very many.
     """
     # A little more than the distance, so that rounding loses no pair.
     height = math.degrees(metres / EARTH_METRES) * 1.001
@@ -48,6 +51,11 @@ def near_pairs(points: DataFrame, metres: float, same: str, lat: str = "lat", lo
     touched = F.array_distinct(F.transform(F.sequence(first, F.least(last, first + F.col("_columns").cast("long"))),
                                            lambda c: F.pmod(c, F.col("_columns").cast("long"))))
     asked = asked.withColumn("_column", F.explode(touched)).withColumnRenamed(same, "_same")
-    pairs = asked.join(filed.withColumn("_same", F.col("other_" + same)), ["_same", "_band", "_column"])
+    cell = ["_same", "_band", "_column"]
+    filed = filed.withColumn("_same", F.col("other_" + same))
+    # A point meets those of its own cell and of about eight around it.
+    held = filed.groupBy(*cell).agg(F.count("*").cast("double").alias("n"))
+    tasks = math.ceil((held.agg(F.sum(9 * F.col("n") * F.col("n"))).first()[0] or 1) / TASK_PAIRS)
+    pairs = asked.repartition(tasks, *cell).join(filed.repartition(tasks, *cell), cell)
     near = distance(F.col(lat), F.col(lon), F.col("other_" + lat), F.col("other_" + lon)) <= metres
     return pairs.filter(near).withColumnRenamed("_same", same).select(*points.columns, *["other_" + c for c in points.columns])

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from estatelake.operators import nearby
 from estatelake.operators.nearby import near_pairs
 from estatelake.plans import history, valuation
 
@@ -58,6 +59,12 @@ def test_near_pairs_equal_all_pairs_also_at_poles_and_date_line(spark, far):
     assert len(got) == len(set(got)) and set(got) == want and len(want) > len(points)
 
 
+def test_many_pairs_of_few_points_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "TASK_PAIRS", 10_000)
+    points = spark.range(3000).select("id", F.lit("a").alias("kind"), (10 + F.col("id") % 60 / 500).alias("lat"), (106 + F.floor(F.col("id") / 60) / 500).alias("lon"))
+    assert near_pairs(points, 1000, "kind").select(F.spark_partition_id()).distinct().count() > 16
+
+
 def test_neighbours_of_a_crowded_point(spark):
     draw = random.Random(4)
     places = [(10.0, 106.0)] * 60 + [(10.0 + draw.uniform(0, 0.02), 106.0) for _ in range(60)]
