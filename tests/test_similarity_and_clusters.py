@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from estatelake.operators import similarity as S
 from estatelake.operators.graph import connected_components, spanning_edges
+from estatelake.plans import dedup
 
 
 def _token_rows(n=160, seed=5):
@@ -84,6 +85,39 @@ def test_dense_groups_are_thinned_to_a_tree(spark):
     assert {r.node: r.component for r in connected_components(kept).collect()} == {f"{g}{k:02d}": f"{g}00" for g in "xyz" for k in range(40)}
 
 
+def _priced_rows(spark, rows):
+    df = spark.createDataFrame(rows, "id string, city string, amount_vnd decimal(20,0), tokens array<string>")
+    return df.withColumn("band", S.price_band(F.col("amount_vnd")))
+
+
+def test_band_links_connect_what_all_similar_pairs_connect(spark, monkeypatch):
+    rnd = random.Random(3)
+    rows = [(i, c, Decimal(rnd.choice([1000, 10**19]) + rnd.randint(0, 200)), t) for i, c, _, t in _token_rows(300)]
+    group = {r[0]: r[0] for r in rows}
+    for a, b in itertools.combinations(rows, 2):
+        x, y = set(a[3]), set(b[3])
+        if a[1] == b[1] and abs(a[2] - b[2]) * 20 <= max(a[2], b[2]) and 2 * len(x & y) >= len(x | y) and group[a[0]] != group[b[0]]:
+            low, high = sorted((group[a[0]], group[b[0]]))
+            group = {k: low if v == high else v for k, v in group.items()}
+    linked = {k: v for k, v in group.items() if list(group.values()).count(v) > 1}
+    for part, counted in ((20_000, 2_000_000), (40, 300)):
+        monkeypatch.setattr(S, "PRICE_PART", part)
+        monkeypatch.setattr(S, "COUNTED", counted)
+        links = S.price_band_links(_priced_rows(spark, rows))
+        assert {r.node: r.component for r in connected_components(links).collect()} == linked
+
+
+def test_links_of_alike_titles_grow_with_the_listings(spark):
+    words = list(itertools.combinations("abcdefgh", 6))
+    rows = _priced_rows(spark, [(f"a\x00{k:03}", "HN", Decimal(1000 + k // len(words)), list(words[k % len(words)])) for k in range(200)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        edges = dedup.title_edges(rows).count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert 199 <= edges < 400
+
+
 def test_jaccard_and_price_rule(spark):
     df = spark.createDataFrame([(["a", "b"], ["b", "c"], Decimal(1000), Decimal(1050)), ([], [], Decimal(100), Decimal(95)),
                                 (["a"], [], Decimal(100), Decimal(106))],
