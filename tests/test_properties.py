@@ -5,8 +5,11 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from estatelake.plans import properties
 from estatelake.sources import tables
+from estatelake.sources.keyed import replace_rows
 
 
 def day(n):
@@ -54,3 +57,17 @@ def test_late_crawls_and_lost_urls(spark, small, lookups):
     assert [(r.source_id, r.listings, r.description) for r in merged] == [("1", 2, "new")]
     facts = properties.publish_star(found, folder + "/star")
     assert facts.join(spark.read.parquet(folder + "/star/dim_location"), "location_key").count() == facts.count() == 1
+
+
+def test_no_task_rewrites_a_whole_portal(spark):
+    table = tempfile.mkdtemp() + "/listings"
+    rows = spark.range(800).select(F.lit("a").alias("source"), F.col("id").cast("string").alias("source_id"), F.lit(1).alias("price"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        replace_rows(rows.coalesce(1), table, ["source", "source_id"], "source")
+        written = replace_rows(rows.limit(1).withColumn("price", F.lit(2)), table, ["source", "source_id"], "source")
+        files = [r["count"] for r in written.groupBy(F.input_file_name()).count().collect()]
+        assert written.agg(F.sum("price")).first()[0] == 801
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(files) == 800 and max(files) < 400
